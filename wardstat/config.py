@@ -86,6 +86,10 @@ NOT_LAB_FEATURES: tuple[str, ...] = (
     "readmitted_30d",
 )
 
+# A group (one patient, one stay) with more rows than this is handled by a
+# path that splits it over many tasks instead of one window or one list.
+HOT_GROUP_ROWS = 1_000_000
+
 # Hold-out share of the ordered split.
 TEST_FRACTION = 0.2
 
