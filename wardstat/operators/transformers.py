@@ -28,7 +28,11 @@ from pyspark.sql.types import ArrayType, FloatType
 from wardstat.config import ENCODER_BATCH_SIZE, TOKEN_PATTERN
 from wardstat.functions.text import tokens
 
-ENGLISH_STOP_WORDS: tuple[str, ...] = tuple(StopWordsRemover.loadDefaultStopWords("english"))
+
+
+def english_stop_words() -> list[str]:
+    """Spark's English stop-word list (needs a running session)."""
+    return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
 # --- standardisation -------------------------------------------------------

@@ -142,9 +142,9 @@ def imputed_lab_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.impute(joined, medians).select("hadm_id", *LAB_COLUMNS)
 
 
-def context_columns(frame: DataFrame, los_median: float | None) -> DataFrame:
+def context_columns(frame: DataFrame, los_median: float | None, keep=()) -> DataFrame:
     """The nine context features from a table holding the cohort columns and
-    the three filled code-list texts."""
+    the three filled code-list texts, plus the columns in ``keep``."""
     return frame.select(
         "hadm_id",
         F.col("anchor_age").cast("double").alias("anchor_age"),
@@ -156,11 +156,12 @@ def context_columns(frame: DataFrame, los_median: float | None) -> DataFrame:
         count_items("procedure_list_text").alias("n_procs"),
         contains_flag("curr_service", "surg").alias("is_surgery"),
         interaction("anchor_age", count_items("med_list_text")).alias("age_x_meds"),
+        *keep,
     )
 
 
 def context_frame(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
-    """Context features of every cohort stay, plus the cohort columns in ``keep``."""
+    """Context features of every cohort stay, plus the cohort or text columns in ``keep``."""
     cohort = cohort_frame(spark, base_dir).select(*COHORT_COLUMNS)
     checkpoint_dir(spark)
     cohort = cohort.checkpoint(eager=True)
@@ -169,10 +170,7 @@ def context_frame(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
              "procedure_list_text": blocks["procedures"]}
     filled = fill_texts(cohort, texts)
     los = profile.medians_map(profile.exact_medians(cohort, ["los_days"]))["los_days"]
-    ctx = context_columns(filled, los)
-    if keep:
-        ctx = ctx.join(cohort.select("hadm_id", *keep), "hadm_id")
-    return ctx
+    return context_columns(filled, los, keep)
 
 
 def context_features(spark: SparkSession, base_dir: str) -> DataFrame:
