@@ -24,9 +24,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardstat.config import (
     CONTEXT_COLUMNS,
@@ -76,7 +77,10 @@ def fit_penalised_logistic(train: DataFrame, features: str, label: str, weight:
     data = train.select(features, label, weight)
     if penalise_intercept:
         size = train.select(features).first()[0].size
-        zero = spark.createDataFrame([(SparseVector(size, {}), 0.0, 1.0)], data.schema)
+        schema = StructType([StructField(features, VectorUDT()), StructField(label, DoubleType()),
+                             StructField(weight, DoubleType())])
+        zero = spark.createDataFrame([(SparseVector(size, {}), 0.0, 1.0)], schema)
+        zero = zero.select(*[F.col(f.name).cast(f.dataType) for f in data.schema.fields])
         data = data.unionByName(zero)
         total += 1.0
     lr = LogisticRegression(

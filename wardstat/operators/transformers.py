@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from wardstat.config import ENCODER_BATCH_SIZE, TOKEN_PATTERN
 from wardstat.functions.text import tokens
+from wardstat.session import ship_package
 
 
 
@@ -228,6 +229,7 @@ class SentenceEmbedder(Transformer, HasInputCol, HasOutputCol, DefaultParamsRead
         if name not in ENCODERS:
             raise ValueError(f"unknown encoder {name!r}; register it with register_encoder()")
         factory = ENCODERS[name]
+        ship_package(dataset.sparkSession)
 
         def make_predict_fn():
             encode = factory()

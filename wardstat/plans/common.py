@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from wardstat.session import checkpoint_dir
+from wardstat.session import shared_dir
 from wardstat.sources.tables import Sources
 
 OUTPUT_CONF = "spark.wardstat.output.dir"
@@ -23,10 +23,11 @@ def output_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """Folder for a written result of the job over ``base_dir``.
 
     The root is ``spark.wardstat.output.dir`` when set, else a folder inside
-    the session's shared checkpoint folder; each input folder gets its own
-    sub-folder so runs over different inputs never overwrite each other.
+    the shared folder named by ``spark.checkpoint.dir``, so later sessions
+    find earlier results (saved models above all). Each input folder gets its
+    own sub-folder so runs over different inputs never overwrite each other.
     """
-    root = spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "wardstat-output")
+    root = spark.conf.get(OUTPUT_CONF, None) or os.path.join(shared_dir(spark), "wardstat-output")
     if root.startswith("file:"):
         root = root[len("file:"):]
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]

@@ -3,7 +3,9 @@ checkpoint folder that cuts long lineages."""
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,21 +33,57 @@ def local_session(cores: int | str = "*", app: str = "wardstat") -> SparkSession
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of this session.
+_LOCAL_SHARED: dict[str, str] = {}
+
 
-    Uses the folder already set on the context, else ``spark.checkpoint.dir``.
-    Only a local session without either gets a fresh temporary folder; a
-    cluster session must name a shared folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Only a local session without that setting gets a fresh temporary folder
+    (one per application); a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="wardstat-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    if configured:
+        return configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if sc.applicationId not in _LOCAL_SHARED:
+        _LOCAL_SHARED[sc.applicationId] = tempfile.mkdtemp(prefix="wardstat-shared-")
+    return _LOCAL_SHARED[sc.applicationId]
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder of this session (Spark adds a
+    per-application sub-folder under :func:`shared_dir`)."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if not current.isDefined():
+        sc.setCheckpointDir(shared_dir(spark))
+        current = sc._jsc.sc().getCheckpointDir()
+    return current.get()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Python UDFs are unpickled on executors, which then import this package.
+    Clusters that install it on every executor need nothing; otherwise a zip
+    of the package is added to the session once with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="wardstat-py-"), "wardstat.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.join("wardstat", os.path.relpath(path, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
