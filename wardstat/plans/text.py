@@ -98,11 +98,13 @@ def hybrid_note_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return _hybrid(spark, base_dir)
 
 
-def tagged_frame(hybrid: DataFrame) -> DataFrame:
-    """Risk score and tagged section text from the combined text."""
-    scored = hybrid.select("hadm_id", lexicon_score("hybrid_text").alias("risk_score"),
+def tagged_frame(hybrid: DataFrame, keep: bool = False) -> DataFrame:
+    """Risk score and tagged section text from the combined text, row-wise;
+    ``keep`` carries the other columns of ``hybrid`` along."""
+    others = [c for c in hybrid.columns if c not in ("hadm_id", "hybrid_text")] if keep else []
+    scored = hybrid.select("hadm_id", *others, lexicon_score("hybrid_text").alias("risk_score"),
                            extract_section("hybrid_text").alias("_section"))
-    return scored.select("hadm_id", "risk_score", tag_and_truncate("risk_score", "_section").alias("tagged_text"))
+    return scored.select("hadm_id", *others, "risk_score", tag_and_truncate("risk_score", "_section").alias("tagged_text"))
 
 
 def tagged_note_text(spark: SparkSession, base_dir: str) -> DataFrame:

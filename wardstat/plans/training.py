@@ -14,6 +14,7 @@ import hashlib
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -130,13 +131,10 @@ def model_inputs(spark: SparkSession, base_dir: str, encoder: str = DEFAULT_ENCO
     table = build_feature_table(spark, base_dir)
     labs = lab_feature_columns(table)
     hist = history_column(table)
-    ctx = context_columns(table, None)
-    hybrid = table.select("hadm_id", hybrid_text("clinical_text", "diagnosis_list_text", "procedure_list_text").alias("hybrid_text"))
-    rows = (table.select("hadm_id", "subject_id", "admittime", LABEL, "med_list_text", *{hist, "diagnosis_list_text"}, *labs)
-            .join(ctx, "hadm_id")
-            .join(tagged_frame(hybrid), "hadm_id")
-            .join(ordered_split(table), "hadm_id")
-            .fillna(0, subset=list(CONTEXT_COLUMNS)))
+    keep = ["subject_id", "admittime", LABEL, "med_list_text", *sorted({hist, "diagnosis_list_text"}), *labs,
+            hybrid_text("clinical_text", "diagnosis_list_text", "procedure_list_text").alias("hybrid_text")]
+    rows = tagged_frame(context_columns(table, None, keep), keep=True)
+    rows = rows.join(ordered_split(table), "hadm_id").fillna(0, subset=list(CONTEXT_COLUMNS))
     rows = SentenceEmbedder(inputCol="tagged_text", outputCol="embedding", encoder=encoder).transform(rows)
     checkpoint_dir(spark)
     return rows.checkpoint(eager=True), labs, hist
@@ -160,8 +158,10 @@ class ReadmissionEnsemble:
     """Four base models, the stacker and the threshold, saved under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, lab_columns: list[str], history_text: str,
-                 encoder: str = DEFAULT_ENCODER, lab_params: dict | None = None, stacker_params: dict | None = None):
+                 encoder: str = DEFAULT_ENCODER, lab_params: dict | None = None, stacker_params: dict | None = None,
+                 parallel_fits: int = 4):
         self.spark = spark
+        self.parallel_fits = max(1, parallel_fits)
         self.folder = folder
         self.encoder = encoder
         self.lab_params = lab_params or {}
@@ -208,19 +208,21 @@ class ReadmissionEnsemble:
         """Fit (or reload) every model on the rows whose split is 'train'."""
         train = rows.where(F.col("split") == "train")
         digest = data_digest(train)
-        base_fps = []
-        for spec in self.specs:
-            fp = fingerprint(digest, self._config(spec.name))
-            base_fps.append(fp)
+        base_fps = [fingerprint(digest, self._config(spec.name)) for spec in self.specs]
+
+        def fit_one(spec, fp) -> tuple[str, PipelineModel, str]:
             loaded = self._load(spec.name, fp) if resume else None
             if loaded is not None:
-                self.models[spec.name] = loaded[0]
-                self.status[spec.name] = "loaded"
-                continue
+                return spec.name, loaded[0], "loaded"
             model = models.fit_base(spec, train, lab_params=self.lab_params)
             self._save(spec.name, model, fp)
-            self.models[spec.name] = model
-            self.status[spec.name] = "fitted"
+            return spec.name, model, "fitted"
+
+        # The base models are independent: fit them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=min(self.parallel_fits, len(self.specs))) as pool:
+            for name, model, status in pool.map(fit_one, self.specs, base_fps):
+                self.models[name] = model
+                self.status[name] = status
         fp = fingerprint(digest, {**self._config("stacker"), "bases": base_fps})
         loaded = self._load("stacker", fp) if resume else None
         if loaded is not None:
