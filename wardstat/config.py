@@ -90,6 +90,12 @@ NOT_LAB_FEATURES: tuple[str, ...] = (
 # path that splits it over many tasks instead of one window or one list.
 HOT_GROUP_ROWS = 1_000_000
 
+# Rows per task of the model fits. Boosting and L-BFGS run hundreds of small
+# jobs over the same training rows; their partition count follows the row
+# count, not the shuffle setting, so each job has as many tasks as the data
+# needs and no more.
+MODEL_ROWS_PER_TASK = 200_000
+
 # Hold-out share of the ordered split.
 TEST_FRACTION = 0.2
 

@@ -26,6 +26,7 @@ from wardstat.config import (
     DRUG_VOCAB_SIZE,
     HISTORY_VOCAB_SIZE,
     LABEL,
+    MODEL_ROWS_PER_TASK,
     NOT_LAB_FEATURES,
     PRECISION_FLOOR,
     TEST_FRACTION,
@@ -148,6 +149,17 @@ def data_digest(train: DataFrame) -> list[int]:
     return [int(v or 0) for v in row]
 
 
+def sized_for_fits(rows: DataFrame, n_rows: int, rows_per_task: int = MODEL_ROWS_PER_TASK) -> DataFrame:
+    """``rows`` cached in ``ceil(n_rows / rows_per_task)`` partitions (at
+    least one, never more than it has): the iterative fits then schedule one
+    task per slice of rows. Fewer partitions come from a narrow coalesce, so
+    no shuffle is added."""
+    wanted = max(1, math.ceil(n_rows / rows_per_task))
+    if wanted < rows.rdd.getNumPartitions():
+        rows = rows.coalesce(wanted)
+    return rows.persist()
+
+
 def fingerprint(digest: list[int], config: dict) -> str:
     """Digest of the training rows together with a model's configuration."""
     text = json.dumps({"rows": digest, "config": config}, sort_keys=True)
@@ -208,6 +220,7 @@ class ReadmissionEnsemble:
         """Fit (or reload) every model on the rows whose split is 'train'."""
         train = rows.where(F.col("split") == "train")
         digest = data_digest(train)
+        train = sized_for_fits(train, digest[0])
         base_fps = [fingerprint(digest, self._config(spec.name)) for spec in self.specs]
 
         def fit_one(spec, fp) -> tuple[str, PipelineModel, str]:
@@ -231,7 +244,7 @@ class ReadmissionEnsemble:
             self.status["stacker"] = "loaded"
             return self
         checkpoint_dir(self.spark)
-        stacked_train = self.stacked(train).checkpoint(eager=True)
+        stacked_train = sized_for_fits(self.stacked(train).checkpoint(eager=True), digest[0])
         self.stacker = models.fit_stacker(stacked_train, params=self.stacker_params)
         scored = models.score_stacker(self.stacker, stacked_train)
         best = ev.choose_threshold(ev.pr_curve(scored, LABEL, "probability"), PRECISION_FLOOR).first()
