@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.config import F1_EPSILON, PRECISION_FLOOR
-from wardstat.operators.ordering import with_running_sums
+from wardstat.operators.ordering import with_position, with_running_sums
 
 
 def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
@@ -49,6 +49,38 @@ def choose_threshold(curve: DataFrame, min_precision: float = PRECISION_FLOOR) -
     return curve.orderBy(safe.desc(), F.col("f1").desc(), F.col("threshold").asc()).limit(1)
 
 
+def roc_auc_by_score(df: DataFrame, scores: dict[str, str], label: str = "readmitted_30d",
+                     name: str = "model") -> DataFrame:
+    """Exact ROC area of several score columns of the same rows, one row
+    per entry of ``scores`` (output name -> column)."""
+    parts = [roc_auc(df, label, col).select(F.lit(out).alias(name), "auc") for out, col in scores.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def calibration_bins(df: DataFrame, label: str = "readmitted_30d", score: str = "probability",
+                     key: str = "hadm_id", bins: int = 10) -> DataFrame:
+    """Equal-count score bins with the mean score beside the observed rate.
+
+    Rows are numbered 1..n by ascending score (ties by ``key``, so the order
+    is total); row p falls in bin ``ceil(bins * p / n)``. The numbering is
+    range-partitioned (no single-task window), and every bin is a partial
+    aggregate.
+    """
+    pos = with_position(df.select(key, label, score), [F.col(score).asc(), F.col(key).asc()], name="_pos")
+    n = pos.agg(F.count(F.lit(1)).alias("_n"))
+    binned = _with_totals(pos, n).withColumn("bin", F.ceil(F.lit(bins) * F.col("_pos") / F.col("_n")).cast("int"))
+    return binned.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.avg(F.col(score).cast("double")).alias("mean_probability"),
+        F.avg((F.col(label) == 1).cast("double")).alias("observed_rate"),
+        F.min(F.col(score).cast("double")).alias("min_probability"),
+        F.max(F.col(score).cast("double")).alias("max_probability"),
+    )
+
+
 def apply_threshold(score: str | Column, threshold: float) -> Column:
     """1 when score > threshold (strictly), else 0."""
     s = F.col(score) if isinstance(score, str) else score

@@ -85,3 +85,11 @@ def readmission_rate_by_service(spark: SparkSession, base_dir: str) -> DataFrame
     """30-day readmission rate per last service of the stay."""
     return ops.rate_by(cohort_frame(spark, base_dir), "curr_service").select(
         "curr_service", "admissions", "readmitted", F.col("rate").cast("double"))
+
+
+def readmission_rate_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readmission rate per decade of anchor age (band 60 holds ages 60-69),
+    to see whether risk and model calibration shift with age."""
+    band = (F.floor(F.col("anchor_age") / 10) * 10).cast("int").alias("age_band")
+    return ops.rate_by(cohort_frame(spark, base_dir), band).select(
+        "age_band", "admissions", "readmitted", F.col("rate").cast("double"))

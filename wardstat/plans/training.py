@@ -382,6 +382,28 @@ def readmission_model_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit(ens, rows)
 
 
+def _holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    ens, rows = trained_ensemble(spark, base_dir)
+    return ens.score(rows.where(F.col("split") == "test"))
+
+
+def holdout_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calibration of the ensemble on hold-out stays: per score decile (equal
+    counts, ascending probability), the mean predicted probability beside the
+    observed 30-day readmission rate."""
+    bins = ev.calibration_bins(_holdout_scores(spark, base_dir), LABEL, "probability", "hadm_id", 10)
+    return bins.select(F.col("bin").alias("decile"), "admissions", "mean_probability", "observed_rate",
+                       "min_probability", "max_probability")
+
+
+def base_model_holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out ROC area of each base opinion and of the stacked probability,
+    showing which specialist carries the ensemble."""
+    scored = _holdout_scores(spark, base_dir).persist()
+    names = {"lab": "op_lab", "note": "op_note", "pharm": "op_pharm", "hist": "op_hist", "stacker": "probability"}
+    return ev.roc_auc_by_score(scored, names, LABEL, "model")
+
+
 def end_to_end_readmission_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract, train (resuming saved models), score and audit in one run;
     the audit metrics followed by the split sizes and threshold."""
