@@ -124,11 +124,24 @@ def history_column(table: DataFrame) -> str:
     return "full_history_text" if "full_history_text" in table.columns else "diagnosis_list_text"
 
 
+# Checkpointed model inputs of this application, by (application, input folder, encoder).
+_INPUTS: dict[tuple[str, str, str], tuple[DataFrame, list[str], str]] = {}
+
+
 def model_inputs(spark: SparkSession, base_dir: str, encoder: str = DEFAULT_ENCODER) -> tuple[DataFrame, list[str], str]:
-    """Every cohort stay with what the four models read, computed once and
-    checkpointed: context, lab columns, texts, risk-tagged note text and its
-    embedding, label and split. Returns the table, the lab columns and the
-    history text column."""
+    """Every cohort stay with what the four models read, computed once per
+    application and input folder and kept as a reliable checkpoint in the
+    shared folder: context, lab columns, texts, risk-tagged note text and its
+    embedding, label and split. Later model jobs of the same application read
+    that checkpoint instead of extracting again. Returns the table, the lab
+    columns and the history text column."""
+    memo = (spark.sparkContext.applicationId, os.path.abspath(base_dir), encoder)
+    if memo not in _INPUTS:
+        _INPUTS[memo] = _extract_model_inputs(spark, base_dir, encoder)
+    return _INPUTS[memo]
+
+
+def _extract_model_inputs(spark: SparkSession, base_dir: str, encoder: str) -> tuple[DataFrame, list[str], str]:
     table = build_feature_table(spark, base_dir)
     labs = lab_feature_columns(table)
     hist = history_column(table)
