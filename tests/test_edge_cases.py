@@ -164,3 +164,12 @@ def test_curve_threshold_and_metrics(spark):
     assert corr == pytest.approx(0.502331, abs=1e-6)
     const = spark.createDataFrame([(1.0, 1), (1.0, 0)], "score double, y int")
     assert evaluation.correlations(const, ["score"], "y").first().correlation is None
+
+
+def test_strip_matches_python_strip(spark):
+    from wardstat.functions.columns import strip_whitespace
+    # Made-up texts: every kind of edge whitespace Python strips, inner runs
+    # kept, a zero-width space (not whitespace) kept, and all-blank text.
+    cases = [" \x1c plan: rest 　\n", " a b ", "​x​", " \t\x1f\x85 ", "", "k "]
+    got = [r[0] for r in spark.createDataFrame([(c,) for c in cases], "t string").select(strip_whitespace("t")).collect()]
+    assert got == [c.strip() for c in cases]

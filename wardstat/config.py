@@ -44,11 +44,12 @@ RISK_LEXICON: tuple[str, ...] = (
 # Whitespace as Python's re understands it for str input: Unicode whitespace
 # plus the file/group/record/unit separators U+001C..U+001F (Java syntax).
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
-EDGE_WHITESPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 # Section of a discharge summary read by the note model: the first header
 # word, then the shortest text up to a closing word or the end of the note.
-SECTION_PATTERN = r"(?:assessment|impression|plan|discharge instructions)([\s\S]*?)(?:signed|dictated|\z)"
+# The capture is any character, line breaks included; dot-all mode states that
+# with one test per character (half the time of the class [\s\S]).
+SECTION_PATTERN = r"(?s)(?:assessment|impression|plan|discharge instructions)(.*?)(?:signed|dictated|\z)"
 SECTION_MIN_CHARS = 50
 SECTION_TAIL_CHARS = 1000
 SECTION_KEEP_CHARS = 1500

@@ -5,11 +5,14 @@ All are built-in Spark expressions, so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wardstat.config import EDGE_WHITESPACE, HORIZON_DAYS, NULL_TOKEN, WHITESPACE_RUN
+from wardstat.config import HORIZON_DAYS, NULL_TOKEN, WHITESPACE_RUN
 
 MICROS_PER_DAY = 86_400_000_000.0
 
@@ -39,9 +42,20 @@ def equality_flag(col: str | Column, value: object) -> Column:
     return _c(col).eqNullSafe(F.lit(value)).cast("int")
 
 
+@cache
+def python_whitespace() -> str:
+    """Every character Python's ``str.isspace`` accepts: the set ``str.strip``
+    removes (Unicode White_Space plus U+001C..U+001F)."""
+    return "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
+
+
 def strip_whitespace(text: str | Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (Python ``str.strip``)."""
-    return F.regexp_replace(_c(text), EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode whitespace (Python ``str.strip``).
+
+    A character-set trim looks only at the two ends of the text; an edge
+    regex would be retried at every whitespace position inside it.
+    """
+    return F.btrim(_c(text), F.lit(python_whitespace()))
 
 
 def coerce_key(col: str | Column) -> Column:
