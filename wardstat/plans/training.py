@@ -233,7 +233,17 @@ class ReadmissionEnsemble:
         """Fit (or reload) every model on the rows whose split is 'train'."""
         train = rows.where(F.col("split") == "train")
         digest = data_digest(train)
-        train = sized_for_fits(train, digest[0])
+        cached = [sized_for_fits(train, digest[0])]
+        try:
+            return self._fit(cached, digest, resume)
+        finally:
+            # The cached training rows hold executor memory; release them
+            # once every model is fitted or loaded.
+            for frame in cached:
+                frame.unpersist()
+
+    def _fit(self, cached: list[DataFrame], digest: list[int], resume: bool) -> "ReadmissionEnsemble":
+        train = cached[0]
         base_fps = [fingerprint(digest, self._config(spec.name)) for spec in self.specs]
 
         def fit_one(spec, fp) -> tuple[str, PipelineModel, str]:
@@ -258,6 +268,7 @@ class ReadmissionEnsemble:
             return self
         checkpoint_dir(self.spark)
         stacked_train = sized_for_fits(self.stacked(train).checkpoint(eager=True), digest[0])
+        cached.append(stacked_train)
         self.stacker = models.fit_stacker(stacked_train, params=self.stacker_params)
         scored = models.score_stacker(self.stacker, stacked_train)
         best = ev.choose_threshold(ev.pr_curve(scored, LABEL, "probability"), PRECISION_FLOOR).first()
