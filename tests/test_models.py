@@ -118,3 +118,13 @@ def test_embeddings_do_not_depend_on_batching(spark):
     left = {r.id: r.e.toArray() for r in a.collect()}
     right = {r.id: r.e.toArray() for r in b.collect()}
     assert all(np.allclose(left[k], right[k]) for k in left)
+
+
+def test_training_partitions_follow_row_count(spark):
+    from wardstat.plans.training import sized_for_fits
+    rows = spark.range(1000).repartition(8)
+    assert sized_for_fits(rows, 1000, rows_per_task=200_000).rdd.getNumPartitions() == 1
+    assert sized_for_fits(rows, 1000, rows_per_task=300).rdd.getNumPartitions() == 4
+    # Never more partitions than the rows already have: no shuffle is added.
+    assert sized_for_fits(rows, 1000, rows_per_task=10).rdd.getNumPartitions() == 8
+    assert sized_for_fits(rows, 1000, rows_per_task=300).count() == 1000
