@@ -30,12 +30,20 @@ def pattern_flag(text: str | Column, pattern: str) -> Column:
 
 def lexicon_score(text: str | Column, patterns: Sequence[str] = RISK_LEXICON) -> Column:
     """How many distinct patterns occur in the lower-cased text (repeats of
-    one pattern count once). Null text is scored as the token 'nan'."""
-    s = to_text(text, lower=True)
-    total = F.lit(0)
-    for p in patterns:
-        total = total + pattern_flag(s, p)
-    return total.cast("int")
+    one pattern count once). Null text is scored as the token 'nan'.
+
+    The lower-cased text is bound once, as the element of a one-element
+    array, so all patterns search the same copy even where the score sits in
+    a conditional branch that common-subexpression elimination does not
+    reach (there it would be lower-cased once per pattern).
+    """
+    def score(lowered: Column) -> Column:
+        total = F.lit(0)
+        for p in patterns:
+            total = total + pattern_flag(lowered, p)
+        return total
+
+    return F.transform(F.array(to_text(text, lower=True)), score)[0].cast("int")
 
 
 def extract_section(text: str | Column, pattern: str = SECTION_PATTERN,
