@@ -173,3 +173,30 @@ def test_strip_matches_python_strip(spark):
     cases = [" \x1c plan: rest 　\n", " a b ", "​x​", " \t\x1f\x85 ", "", "k "]
     got = [r[0] for r in spark.createDataFrame([(c,) for c in cases], "t string").select(strip_whitespace("t")).collect()]
     assert got == [c.strip() for c in cases]
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 3])
+def test_exact_medians_match_numpy(spark, accuracy):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    n = 2001
+    # Made-up columns: spread values, a value held by a third of the rows,
+    # an even count with nulls, and a column with a single value.
+    spread = rng.normal(size=n)
+    heavy = np.where(rng.uniform(size=n) < 0.34, 7.0, rng.integers(0, 20, size=n).astype(float))
+    even = np.where(np.arange(n) < 1000, rng.uniform(size=n), np.nan)
+    rows = [(i, float(spread[i]), float(heavy[i]), None if np.isnan(even[i]) else float(even[i]), 1.5 if i == 3 else None)
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "hadm_id bigint, spread double, heavy double, even double, single double")
+    got = profile.medians_map(profile.exact_medians(df, ["spread", "heavy", "even", "single"], accuracy=accuracy))
+    assert got["spread"] == pytest.approx(float(np.median(spread)))
+    assert got["heavy"] == pytest.approx(float(np.median(heavy)))
+    assert got["even"] == pytest.approx(float(np.median(even[~np.isnan(even)])))
+    assert got["single"] == pytest.approx(1.5)
+
+
+def test_ranked_medians_agree_with_band_selection(spark):
+    rows = [(i, float(i % 7), float((i * 37) % 11) if i % 3 else None) for i in range(301)]
+    df = spark.createDataFrame(rows, "hadm_id bigint, a double, b double")
+    full = {r.column_name: r.median for r in profile.ranked_medians(df, ["a", "b"]).collect()}
+    assert full == profile.medians_map(profile.exact_medians(df, ["a", "b"]))

@@ -1,9 +1,12 @@
 """Profiles of a feature table: missing values, block coverage, medians,
 and median imputation.
 
-Exact medians are found by rank selection over a range-partitioned long
-table, so no single task holds a column's values; approximate medians use
-one mergeable quantile sketch per column.
+Exact medians are found by rank selection: a quantile sketch per column
+bounds a narrow band of values around the middle, and only the distinct
+values inside that band are ranked (range-partitioned running sums), so no
+full sort of the values and no single task holding a column's values. Any
+column whose band misses the middle falls back to ranking all its values.
+Approximate medians use one mergeable quantile sketch per column.
 """
 
 from __future__ import annotations
@@ -14,7 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wardstat.operators.ordering import with_position
+from wardstat.operators.ordering import with_position, with_running_sums
+
+# Accuracy of the sketch that bounds the median band: the band holds about
+# 4 / MEDIAN_SKETCH_ACCURACY of a column's values.
+MEDIAN_SKETCH_ACCURACY = 10_000
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -60,24 +67,74 @@ def _long_values(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id") -> DataFrame:
-    """Exact median of each column's non-null values (mean of the two middle
-    values for an even count); null for a column without values.
+def _middle_ranks(n: str) -> tuple:
+    """The one or two 1-based ranks whose values average to the median."""
+    return F.floor((F.col(n) + 1) / 2), F.floor(F.col(n) / 2) + 1
 
-    Values are unpivoted, ranked by one range-partitioned global order on
-    (column, value, key), and only the one or two middle ranks per column
-    are kept. ``key`` breaks ties so that a value repeated in a third of
-    the rows still spreads over many ranges.
-    """
+
+def ranked_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id") -> DataFrame:
+    """Exact medians by ranking every value in one range-partitioned global
+    order on (column, value, key); ``key`` breaks ties so that a value
+    repeated in a third of the rows still spreads over many ranges."""
     long = _long_values(df, columns, key)
     ranked = with_position(long, [F.col("column_name"), F.col("value"), F.col("_key")], name="_pos")
     bounds = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     rank = F.col("_pos") - F.col("_start") + 1
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
+    lo, hi = _middle_ranks("_n")
     middle = ranked.join(F.broadcast(bounds), "column_name").where((rank == lo) | (rank == hi))
-    found = middle.groupBy("column_name").agg(F.avg("value").alias("median"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return middle.groupBy("column_name").agg(F.avg("value").alias("median"))
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id",
+                  accuracy: int = MEDIAN_SKETCH_ACCURACY) -> DataFrame:
+    """Exact median of each column's non-null values (mean of the two middle
+    values for an even count); null for a column without values.
+
+    Pass 1 is a partial aggregate per column: the count and two sketch
+    quantiles ``lo`` and ``hi`` just below and above the middle. Pass 2
+    counts the values under ``lo`` and keeps the distinct values in
+    ``[lo, hi]`` with their counts (repeats collapse map-side, so a value
+    held by a third of the rows is one row). Running counts over that band
+    give each band value its exact ranks. The per-column figures that reach
+    the driver are one row per column; a column whose band does not cover
+    both middle ranks is ranked in full instead.
+    """
+    spark = df.sparkSession
+    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    long = _long_values(df, columns, key).select("column_name", "value")
+    d = 2.0 / accuracy
+    sketch = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("value", [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_q"))
+    stats_rows = sketch.select("column_name", "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")).collect()
+    if not stats_rows:
+        return names.join(spark.createDataFrame([], "column_name string, median double"), "column_name", "left")
+    stats = F.broadcast(spark.createDataFrame(stats_rows, "column_name string, _n bigint, _lo double, _hi double"))
+
+    under_hi = long.join(stats, "column_name").where(F.col("value") <= F.col("_hi"))
+    keyed = under_hi.groupBy("column_name", F.when(F.col("value") >= F.col("_lo"), F.col("value")).alias("value")) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    below = keyed.where(F.col("value").isNull()).select("column_name", F.col("_c").alias("_below"))
+    band = with_running_sums(keyed.where(F.col("value").isNotNull()), [F.col("column_name"), F.col("value")],
+                             {"_cum": "_c"})
+    starts = band.groupBy("column_name").agg(F.min(F.col("_cum") - F.col("_c")).alias("_s"),
+                                             F.sum("_c").alias("_band"))
+    ranked = (band.join(F.broadcast(starts), "column_name").join(stats, "column_name")
+              .join(F.broadcast(below), "column_name", "left")
+              .withColumn("_below", F.coalesce(F.col("_below"), F.lit(0))))
+    last = F.col("_below") + F.col("_cum") - F.col("_s")
+    first = last - F.col("_c") + 1
+    r1, r2 = _middle_ranks("_n")
+    hit = ((first <= r1) & (last >= r1)) | ((first <= r2) & (last >= r2))
+    found = ranked.where(hit).groupBy("column_name").agg(F.avg("value").alias("median"))
+
+    # Columns whose band does not hold both middle ranks (a sketch outside its bound).
+    covered = starts.join(F.broadcast(below), "column_name", "left").join(stats, "column_name").where(
+        (F.coalesce(F.col("_below"), F.lit(0)) < r1) & (F.coalesce(F.col("_below"), F.lit(0)) + F.col("_band") >= r2))
+    good = {r["column_name"] for r in covered.select("column_name").collect()}
+    missed = [r["column_name"] for r in stats_rows if r["column_name"] not in good]
+    if missed:
+        found = found.where(F.col("column_name").isin(sorted(good))).unionByName(ranked_medians(df, missed, key))
     return names.join(found, "column_name", "left")
 
 
