@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardstat.operators.ordering import with_position, with_running_sums
+from wardstat.session import checkpoint_dir
 
 # Accuracy of the sketch that bounds the median band: the band holds about
 # 4 / MEDIAN_SKETCH_ACCURACY of a column's values.
@@ -114,6 +115,10 @@ def exact_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id",
     under_hi = long.join(stats, "column_name").where(F.col("value") <= F.col("_hi"))
     keyed = under_hi.groupBy("column_name", F.when(F.col("value") >= F.col("_lo"), F.col("value")).alias("value")) \
         .agg(F.count(F.lit(1)).alias("_c"))
+    # Small (the band plus one row per column) and read three times: pin it,
+    # so the source is read twice in all, once per pass.
+    checkpoint_dir(spark)
+    keyed = keyed.checkpoint(eager=True)
     below = keyed.where(F.col("value").isNull()).select("column_name", F.col("_c").alias("_below"))
     band = with_running_sums(keyed.where(F.col("value").isNotNull()), [F.col("column_name"), F.col("value")],
                              {"_cum": "_c"})

@@ -121,8 +121,11 @@ def feature_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact median of every imputed numeric feature column."""
-    base = feature_base(spark, base_dir)
+    """Exact median of every imputed numeric feature column. The joined table
+    is checkpointed first, so the two median passes read it rather than
+    joining all blocks again."""
+    checkpoint_dir(spark)
+    base = feature_base(spark, base_dir).checkpoint(eager=True)
     return profile.exact_medians(base, profile.numeric_columns(base, NOT_IMPUTED))
 
 
