@@ -188,7 +188,8 @@ def test_exact_medians_match_numpy(spark, accuracy):
     rows = [(i, float(spread[i]), float(heavy[i]), None if np.isnan(even[i]) else float(even[i]), 1.5 if i == 3 else None)
             for i in range(n)]
     df = spark.createDataFrame(rows, "hadm_id bigint, spread double, heavy double, even double, single double")
-    got = profile.medians_map(profile.exact_medians(df, ["spread", "heavy", "even", "single"], accuracy=accuracy))
+    got = profile.medians_map(profile.exact_medians(df, ["spread", "heavy", "even", "single"], accuracy=accuracy,
+                                                    full_rank_max_values=0))
     assert got["spread"] == pytest.approx(float(np.median(spread)))
     assert got["heavy"] == pytest.approx(float(np.median(heavy)))
     assert got["even"] == pytest.approx(float(np.median(even[~np.isnan(even)])))
@@ -199,4 +200,5 @@ def test_ranked_medians_agree_with_band_selection(spark):
     rows = [(i, float(i % 7), float((i * 37) % 11) if i % 3 else None) for i in range(301)]
     df = spark.createDataFrame(rows, "hadm_id bigint, a double, b double")
     full = {r.column_name: r.median for r in profile.ranked_medians(df, ["a", "b"]).collect()}
+    assert full == profile.medians_map(profile.exact_medians(df, ["a", "b"], full_rank_max_values=0))
     assert full == profile.medians_map(profile.exact_medians(df, ["a", "b"]))

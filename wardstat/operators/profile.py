@@ -24,6 +24,11 @@ from wardstat.session import checkpoint_dir
 # 4 / MEDIAN_SKETCH_ACCURACY of a column's values.
 MEDIAN_SKETCH_ACCURACY = 10_000
 
+# Up to this many values (rows times columns) one full ranking is cheaper than
+# the two band passes with their extra jobs; above it the band avoids sorting
+# every value.
+FULL_RANK_MAX_VALUES = 50_000_000
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Numeric columns of ``df`` in schema order, minus ``exclude``."""
@@ -87,7 +92,8 @@ def ranked_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id")
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id",
-                  accuracy: int = MEDIAN_SKETCH_ACCURACY) -> DataFrame:
+                  accuracy: int = MEDIAN_SKETCH_ACCURACY,
+                  full_rank_max_values: int = FULL_RANK_MAX_VALUES) -> DataFrame:
     """Exact median of each column's non-null values (mean of the two middle
     values for an even count); null for a column without values.
 
@@ -98,10 +104,14 @@ def exact_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id",
     held by a third of the rows is one row). Running counts over that band
     give each band value its exact ranks. The per-column figures that reach
     the driver are one row per column; a column whose band does not cover
-    both middle ranks is ranked in full instead.
+    both middle ranks is ranked in full instead. A table of at most
+    ``full_rank_max_values`` values (one row count decides) is ranked in full
+    directly.
     """
     spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    if df.count() * len(columns) <= full_rank_max_values:
+        return names.join(ranked_medians(df, columns, key), "column_name", "left")
     long = _long_values(df, columns, key).select("column_name", "value")
     d = 2.0 / accuracy
     sketch = long.groupBy("column_name").agg(
