@@ -81,13 +81,17 @@ def _first_here(anchor: np.ndarray, digest: np.ndarray) -> np.ndarray:
 
 def _filed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches of each text, repeats inside the text left out."""
+    names = ("anchor", "digest", "start", "windows", "behind")
     for batch in batches:
-        for doc, text in zip(batch["id"], batch["body"], strict=True):
+        parts, rows = [], []
+        for text in batch["body"]:
             found = stretches(_bytes(text))
             first = _first_here(*found[:2])
-            if first.any():
-                yield pd.DataFrame(dict(zip(("anchor", "digest", "start", "windows", "behind"),
-                                            (f[first] for f in found), strict=True))).assign(id=doc)
+            parts.append([f[first] for f in found])
+            rows.append(int(first.sum()))
+        if sum(rows):
+            columns = dict(zip(names, map(np.concatenate, zip(*parts, strict=True)), strict=True))
+            yield pd.DataFrame({**columns, "id": batch["id"].repeat(rows).array})
 
 
 def _open_halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
