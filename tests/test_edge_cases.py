@@ -45,16 +45,47 @@ def test_cohort_labels_and_visit_counts(spark):
     assert {r.curr_service for r in out.values()} == {"UNKNOWN"}
 
 
-def test_hot_patient_path_matches_window_path(spark):
-    """The global-position path used for huge patients gives the window's answer."""
-    rows = [(s, s * 100 + i, ts(f"2150-01-{1 + (i * 7) % 28:02d}") if i % 5 else None, ts("2150-02-01"), None)
-            for s in (1, 2, 3) for i in range(12)]
-    adm = spark.createDataFrame(rows, ADM_SCHEMA)
-    by_window = {r.hadm_id: (r.next_admittime, r.prior_visits_count) for r in
-                 cohort.prior_episodes(cohort.next_episode(adm, hot=[]), hot=[]).collect()}
-    by_position = {r.hadm_id: (r.next_admittime, r.prior_visits_count) for r in
-                   cohort.prior_episodes(cohort.next_episode(adm, hot=[1, 2, 3]), hot=[1, 2, 3]).collect()}
-    assert by_window == by_position
+def test_stays_without_a_patient_are_kept(spark):
+    rows = [(1, 1, ts("2150-01-01"), ts("2150-01-02"), None), (1, 2, ts("2150-01-05"), ts("2150-01-06"), None),
+            (None, 3, ts("2150-01-03"), ts("2150-01-04"), None), (None, 4, ts("2150-01-07"), ts("2150-01-08"), None)]
+    out = cohort.prior_episodes(cohort.next_episode(spark.createDataFrame(rows, ADM_SCHEMA))).collect()
+    assert {r.hadm_id: (r.next_admittime, r.prior_visits_count) for r in out} == {
+        1: (ts("2150-01-05"), 0), 2: (None, 1), 3: (None, 0), 4: (None, 0)}
+
+
+def test_gaps_ignore_clock_changes(spark):
+    from wardstat.functions.columns import fractional_days
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = spark.sql("select timestamp_ntz'2024-03-10 01:30:00' a, timestamp_ntz'2024-03-10 04:00:00.5' b").select(
+            fractional_days("a", "b").alias("there"), fractional_days("b", "a").alias("back")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert gap.there == pytest.approx((2.5 * 3600 + 0.5) / 86400, abs=1e-12) and gap.back == -gap.there
+
+
+def test_keys_with_tiny_fractions_are_junk(spark):
+    from wardstat.functions.columns import coerce_key
+    cases = {"20012345.00000000001": None, " 7.0 ": 7, "7.": 7, "-3": -3, "1e3": None, "": None, "NaN": None, "7.5": None,
+             "99999999999999999999": None}
+    df = spark.createDataFrame(list(cases.items()), "t string, want bigint")
+    assert df.where(~coerce_key("t").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_coverage_has_a_row_for_an_empty_block(spark):
+    keys = spark.range(4).select(F.col("id").alias("hadm_id"))
+    rows = profile.join_coverage(keys, {"all": keys, "none": keys.limit(0)}).collect()
+    assert {tuple(r) for r in rows} == {("all", 4, 4, 4), ("none", 0, 0, 4)}
+
+
+def test_export_tells_empty_text_from_null(spark, tmp_path):
+    from wardstat.sources.sinks import NULL_MARK, export_csv
+    df = spark.createDataFrame([(1, ""), (2, None), (3, 'a "b"\n')], "k int, t string")
+    export_csv(df, str(tmp_path / "out"), ["k"])
+    back = spark.read.csv(str(tmp_path / "out"), schema=df.schema, header=True, multiLine=True, escape='"',
+                          nullValue=NULL_MARK, emptyValue="")
+    assert {r.k: r.t for r in back.collect()} == {1: "", 2: None, 3: 'a "b"\n'}
 
 
 def test_latest_value_orders_undated_last(spark):
@@ -188,8 +219,7 @@ def test_exact_medians_match_numpy(spark, accuracy):
     rows = [(i, float(spread[i]), float(heavy[i]), None if np.isnan(even[i]) else float(even[i]), 1.5 if i == 3 else None)
             for i in range(n)]
     df = spark.createDataFrame(rows, "hadm_id bigint, spread double, heavy double, even double, single double")
-    got = profile.medians_map(profile.exact_medians(df, ["spread", "heavy", "even", "single"], accuracy=accuracy,
-                                                    full_rank_max_values=0))
+    got = profile.medians_map(profile.exact_medians(df, ["spread", "heavy", "even", "single"], accuracy=accuracy))
     assert got["spread"] == pytest.approx(float(np.median(spread)))
     assert got["heavy"] == pytest.approx(float(np.median(heavy)))
     assert got["even"] == pytest.approx(float(np.median(even[~np.isnan(even)])))
@@ -200,5 +230,4 @@ def test_ranked_medians_agree_with_band_selection(spark):
     rows = [(i, float(i % 7), float((i * 37) % 11) if i % 3 else None) for i in range(301)]
     df = spark.createDataFrame(rows, "hadm_id bigint, a double, b double")
     full = {r.column_name: r.median for r in profile.ranked_medians(df, ["a", "b"]).collect()}
-    assert full == profile.medians_map(profile.exact_medians(df, ["a", "b"], full_rank_max_values=0))
     assert full == profile.medians_map(profile.exact_medians(df, ["a", "b"]))

@@ -17,7 +17,7 @@ from wardstat.config import CONTEXT_COLUMNS
 from wardstat.operators import evaluation as ev
 from wardstat.operators.models import fit_penalised_logistic
 from wardstat.operators.transformers import SentenceEmbedder
-from wardstat.plans.training import ReadmissionEnsemble
+from wardstat.plans.training import ReadmissionEnsemble, data_digest
 
 
 def newton_logistic(x: np.ndarray, y: np.ndarray, c: np.ndarray, penalised: np.ndarray) -> np.ndarray:
@@ -103,6 +103,16 @@ def test_ensemble_learns_planted_signal_and_resumes(spark):
     same = again.score(test).select("hadm_id", F.col("probability").alias("p2")).join(scored, "hadm_id")
     assert same.where(F.abs(F.col("p2") - F.col("probability")) > 1e-12).count() == 0
 
+    # New stays have neither a label nor a split, and scoring needs no training rows.
+    loaded = ReadmissionEnsemble(spark, folder, ["creat_last", "hr_mean"], "diagnosis_list_text").load()
+    fresh = loaded.score(test.drop("readmitted_30d", "split")).select("hadm_id", F.col("probability").alias("p2"))
+    assert fresh.join(scored, "hadm_id").where(F.abs(F.col("p2") - F.col("probability")) <= 1e-12).count() == scored.count()
+
+    # One changed lab value is enough to fit again.
+    changed = rows.withColumn("creat_last", F.when(F.col("hadm_id") == 5, 9.0).otherwise(F.col("creat_last")))
+    train = F.col("split") == "train"
+    assert data_digest(changed.where(train)) != data_digest(rows.where(train)) == data_digest(rows.where(train))
+
     shutil.rmtree(os.path.join(folder, "pharm"))
     resumed = ReadmissionEnsemble(spark, folder, ["creat_last", "hr_mean"], "diagnosis_list_text",
                                   lab_params=quick, stacker_params=quick).fit(rows)

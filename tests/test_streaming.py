@@ -40,3 +40,12 @@ def test_stream_matches_batch_and_resumes(spark, data_dir):
     land(3)
     second = run_to_completion(spark, source, "chartevents-*.parquet", CHARTEVENTS, VITAL_CONCEPTS, folder)
     assert_same_rows(second, batch(4).toPandas())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir):
+    events = spark.read.schema(CHARTEVENTS).parquet(os.path.join(data_dir, "sf0.001", "chartevents.parquet"))
+    source, folder = tempfile.mkdtemp(prefix="wardstat-stream-src-"), tempfile.mkdtemp(prefix="wardstat-stream-")
+    events.repartition(3).write.parquet(os.path.join(source, "chartevents.parquet"))
+    streamed = run_to_completion(spark, source, "chartevents*.parquet", CHARTEVENTS, VITAL_CONCEPTS, folder)
+    batch = measurement_features(events, VITAL_CONCEPTS).select("hadm_id", *wide_columns(VITAL_CONCEPTS))
+    assert_same_rows(streamed, batch.toPandas())

@@ -87,10 +87,6 @@ NOT_LAB_FEATURES: tuple[str, ...] = (
     "readmitted_30d",
 )
 
-# A group (one patient, one stay) with more rows than this is handled by a
-# path that splits it over many tasks instead of one window or one list.
-HOT_GROUP_ROWS = 1_000_000
-
 # Rows per task of the model fits. Boosting and L-BFGS run hundreds of small
 # jobs over the same training rows; their partition count follows the row
 # count, not the shuffle setting, so each job has as many tasks as the data
@@ -110,9 +106,14 @@ HISTORY_VOCAB_SIZE = 1500
 
 # Boosted-tree settings of the lab model and the stacker.
 LAB_MODEL = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "maxBins": 255,
-             "minInstancesPerNode": 20, "seed": 42}
+             "minInstancesPerNode": 20, "subsamplingRate": 0.7, "seed": 42}
 STACKER = {"maxIter": 300, "stepSize": 0.02, "maxDepth": 5, "seed": 42}
 
+# Boosting stops before its last round once a validation share of the training
+# rows improves by less than the tolerance.
+VALIDATION_SHARE = 0.2
+VALIDATION_TOLERANCE = 0.001
+
 # Logistic models: iteration limits of the note model and the text models.
 NOTE_MODEL_MAX_ITER = 2000
 TEXT_MODEL_MAX_ITER = 1000

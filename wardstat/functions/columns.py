@@ -10,7 +10,6 @@ from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from wardstat.config import HORIZON_DAYS, NULL_TOKEN, WHITESPACE_RUN
 
@@ -25,9 +24,14 @@ def fractional_days(start: str | Column, end: str | Column) -> Column:
     """Signed days from ``start`` to ``end`` at microsecond precision.
 
     Unlike ``datediff`` it keeps the time of day, so 30 days and one second
-    is more than 30 days. Null when either side is null.
+    is more than 30 days. Naive timestamps are subtracted as they stand, so
+    clock changes of the session's time zone do not matter. Null when either
+    side is null.
     """
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(MICROS_PER_DAY)
+    gap = _c(end) - _c(start)
+    seconds = (F.extract(F.lit("DAY"), gap) * 86_400 + F.extract(F.lit("HOUR"), gap) * 3_600
+               + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))
+    return (seconds * 1_000_000).cast("double") / F.lit(MICROS_PER_DAY)
 
 
 def recurrence_label(gap_days: str | Column, horizon: float = HORIZON_DAYS) -> Column:
@@ -64,8 +68,8 @@ def coerce_key(col: str | Column) -> Column:
     Surrounding whitespace is ignored; a decimal with zero fraction such as
     ``'100.0'`` gives 100; fractions, junk, empty text and null give null.
     """
-    number = strip_whitespace(col).try_cast(DecimalType(38, 10))
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    whole = F.regexp_extract(strip_whitespace(col), r"^([+-]?[0-9]+)(?:\.0*)?$", 1)
+    return whole.try_cast("bigint")
 
 
 def to_text(col: str | Column, lower: bool = False) -> Column:

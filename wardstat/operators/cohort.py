@@ -1,9 +1,7 @@
 """Cohort operators: demographics, latest service, episode order, labels.
 
 Episode order is by (subject_id, admittime nulls last, hadm_id). The next
-admission and the visit count use one window per patient; a patient with a
-huge number of stays is instead ordered by global position, so that no task
-holds all of one patient's stays.
+admission and the visit count use one window per patient.
 """
 
 from __future__ import annotations
@@ -12,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from wardstat.config import HORIZON_DAYS, HOT_GROUP_ROWS, UNKNOWN_SERVICE
+from wardstat.config import HORIZON_DAYS, UNKNOWN_SERVICE
 from wardstat.functions.columns import equality_flag, fractional_days, recurrence_label
-from wardstat.operators.ordering import with_position
 
 ADMISSION_CORE: tuple[str, ...] = ("subject_id", "hadm_id", "admittime", "dischtime", "deathtime")
 
@@ -71,85 +69,32 @@ def admission_service(admissions: DataFrame, latest: DataFrame, key: str = "hadm
     return admissions.join(latest, key, "left").withColumn(value, F.coalesce(F.col(value), F.lit(default)))
 
 
-def hot_keys(df: DataFrame, key: str, max_rows: int = HOT_GROUP_ROWS) -> list:
-    """Key values holding more than ``max_rows`` rows.
-
-    A partial aggregate, so a hot key costs nothing extra; at most
-    ``count / max_rows`` values reach the driver.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_rows)
-    return [r[0] for r in counts.select(key).collect()]
-
-
-def _split(df: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame | None]:
-    if not hot:
-        return df, None
-    is_hot = F.col(key).isin(hot)
-    return df.where(~is_hot), df.where(is_hot)
-
-
-def _next_by_window(df: DataFrame, subject: str, start: str, key: str) -> DataFrame:
-    w = Window.partitionBy(subject).orderBy(*episode_order(subject, start, key)[1:])
-    return df.withColumn("next_admittime", F.lead(start).over(w))
-
-
-def _next_by_position(df: DataFrame, subject: str, start: str, key: str) -> DataFrame:
-    pos = with_position(df.select(subject, key, start), episode_order(subject, start, key), name="_pos")
-    following = pos.select(
-        (F.col("_pos") - 1).alias("_pos"), F.col(subject).alias("_next_subject"),
-        F.col(start).alias("_next_start"),
-    )
-    links = pos.join(following, "_pos", "left").select(
-        key, F.when(F.col("_next_subject") == F.col(subject), F.col("_next_start")).alias("next_admittime"),
-    )
-    return df.join(links, key, "left")
+def _patient_order(subject: str, start: str, key: str) -> WindowSpec:
+    """One person's stays in episode order: few rows, and a window spills."""
+    return Window.partitionBy(subject).orderBy(*episode_order(subject, start, key)[1:])
 
 
 def next_episode(admissions: DataFrame, subject: str = "subject_id", start: str = "admittime",
-                 key: str = "hadm_id", hot: list | None = None) -> DataFrame:
+                 key: str = "hadm_id") -> DataFrame:
     """Add ``next_admittime``: start of the patient's following stay in
-    episode order, whatever that stay's outcome. ``key`` must be unique.
-
-    Ordinary patients use one window per patient. Patients in ``hot`` (found
-    by :func:`hot_keys` when not given) are ordered by global position
-    instead, which spreads one patient's stays over many tasks.
-    """
-    hot = hot_keys(admissions, subject) if hot is None else hot
-    cold, heavy = _split(admissions, subject, hot)
-    out = _next_by_window(cold, subject, start, key)
-    if heavy is not None:
-        out = out.unionByName(_next_by_position(heavy, subject, start, key))
-    return out
-
-
-def _prior_by_window(df: DataFrame, subject: str, start: str, key: str, name: str) -> DataFrame:
-    w = Window.partitionBy(subject).orderBy(*episode_order(subject, start, key)[1:])
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
-
-
-def _prior_by_position(df: DataFrame, subject: str, start: str, key: str, name: str) -> DataFrame:
-    pos = with_position(df.select(subject, key, start), episode_order(subject, start, key), name="_pos")
-    first = pos.groupBy(subject).agg(F.min("_pos").alias("_first"))
-    counts = pos.join(first, subject).select(key, (F.col("_pos") - F.col("_first")).alias(name))
-    return df.join(counts, key, "left")
+    episode order, whatever that stay's outcome. A stay without a patient has
+    none."""
+    following = F.lead(start).over(_patient_order(subject, start, key))
+    return admissions.withColumn("next_admittime", F.when(F.col(subject).isNotNull(), following))
 
 
 def prior_episodes(admissions: DataFrame, subject: str = "subject_id", start: str = "admittime",
-                   key: str = "hadm_id", name: str = "prior_visits_count", hot: list | None = None) -> DataFrame:
+                   key: str = "hadm_id", name: str = "prior_visits_count") -> DataFrame:
     """Add the zero-based position of each stay among its patient's stays in
-    this table, in episode order (hot patients as in :func:`next_episode`)."""
-    hot = hot_keys(admissions, subject) if hot is None else hot
-    cold, heavy = _split(admissions, subject, hot)
-    out = _prior_by_window(cold, subject, start, key, name)
-    if heavy is not None:
-        out = out.unionByName(_prior_by_position(heavy, subject, start, key, name))
-    return out
+    this table, in episode order; 0 for a stay without a patient."""
+    earlier = F.row_number().over(_patient_order(subject, start, key)) - 1
+    return admissions.withColumn(name, F.when(F.col(subject).isNotNull(), earlier).otherwise(0).cast("bigint"))
 
 
-def readmission_labels(admissions: DataFrame, horizon: float = HORIZON_DAYS, hot: list | None = None) -> DataFrame:
+def readmission_labels(admissions: DataFrame, horizon: float = HORIZON_DAYS) -> DataFrame:
     """Add ``next_admittime``, the signed gap ``days_to_next`` from discharge
     to the next admission, and the 0/1 ``readmitted_30d`` label."""
-    return next_episode(admissions, hot=hot).withColumns({
+    return next_episode(admissions).withColumns({
         "days_to_next": fractional_days("dischtime", "next_admittime"),
     }).withColumn("readmitted_30d", recurrence_label("days_to_next", horizon))
 
@@ -177,9 +122,8 @@ def build_cohort(admissions: DataFrame, patients: DataFrame, services: DataFrame
     if extra_columns is None:
         extra_columns = [c for c in admissions.columns if c not in ADMISSION_CORE]
     loaded = join_demographics(admissions.select(*ADMISSION_CORE, *extra_columns), patients)
-    hot = hot_keys(loaded.select("subject_id"), "subject_id")
-    labelled = readmission_labels(admission_service(loaded, latest_service(services)), horizon, hot)
-    kept = prior_episodes(surviving(labelled), hot=hot)
+    labelled = readmission_labels(admission_service(loaded, latest_service(services)), horizon)
+    kept = prior_episodes(surviving(labelled))
     kept = length_of_stay(kept).withColumn("gender_M", equality_flag("gender", "M"))
     return kept.select(
         *ADMISSION_CORE, *extra_columns, "anchor_age", "gender", "curr_service", "next_admittime",

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -33,11 +33,13 @@ from wardstat.config import (
     CONTEXT_COLUMNS,
     DRUG_VOCAB_SIZE,
     HISTORY_VOCAB_SIZE,
-    LAB_MODEL,
     LABEL,
+    LAB_MODEL,
     NOTE_MODEL_MAX_ITER,
     STACKER,
     TEXT_MODEL_MAX_ITER,
+    VALIDATION_SHARE,
+    VALIDATION_TOLERANCE,
 )
 from wardstat.operators.transformers import (
     english_stop_words,
@@ -51,6 +53,7 @@ SCALED = "z_"
 WEIGHT = "_weight"
 FEATURES = "features"
 CONSTANT = "_one"
+VALIDATES = "_validates"
 OPINIONS = ("op_lab", "op_note", "op_pharm", "op_hist")
 
 
@@ -124,6 +127,14 @@ def history_spec(text_col: str = "diagnosis_list_text") -> BaseSpec:
     return BaseSpec("hist", "op_hist", "text", text_col=text_col, vocab_size=HISTORY_VOCAB_SIZE)
 
 
+def fit_boosted(prepared: DataFrame, label: str, params: dict) -> GBTClassificationModel:
+    """Boosted trees that stop early: rows chosen by a hash of ``hadm_id``
+    validate each round instead of training it."""
+    held = F.pmod(F.xxhash64("hadm_id"), F.lit(1000)) < int(1000 * VALIDATION_SHARE)
+    return GBTClassifier(featuresCol=FEATURES, labelCol=label, validationIndicatorCol=VALIDATES,
+                         validationTol=VALIDATION_TOLERANCE, **params).fit(prepared.withColumn(VALIDATES, held))
+
+
 def fit_base(spec: BaseSpec, train: DataFrame, label: str = LABEL, lab_params: dict | None = None) -> PipelineModel:
     """Fit one base model on training rows; the result scores any rows."""
     scaler = PopulationScaler(inputCols=list(spec.context), prefix=SCALED).fit(train)
@@ -132,8 +143,7 @@ def fit_base(spec: BaseSpec, train: DataFrame, label: str = LABEL, lab_params: d
         assembler = VectorAssembler(inputCols=[*spec.numeric_cols, *ctx], outputCol=FEATURES)
         prepared = assembler.transform(scaler.transform(train.fillna(0.0, subset=list(spec.numeric_cols))))
         params = {**LAB_MODEL, **(lab_params or {})}
-        gbt = GBTClassifier(featuresCol=FEATURES, labelCol=label, **params).fit(prepared)
-        return PipelineModel([scaler, assembler, gbt])
+        return PipelineModel([scaler, assembler, fit_boosted(prepared, label, params)])
     weights = balanced_weights(train, label)
     weighted = train.withColumn(WEIGHT, weight_column(label, weights))
     if spec.kind == "note":
@@ -175,8 +185,7 @@ def fit_stacker(stacked: DataFrame, label: str = LABEL, params: dict | None = No
     """Boosted trees on the four opinions and the unscaled context."""
     assembler = VectorAssembler(inputCols=[*OPINIONS, *context], outputCol=FEATURES)
     prepared = assembler.transform(stacked)
-    gbt = GBTClassifier(featuresCol=FEATURES, labelCol=label, **{**STACKER, **(params or {})}).fit(prepared)
-    return PipelineModel([assembler, gbt])
+    return PipelineModel([assembler, fit_boosted(prepared, label, {**STACKER, **(params or {})})])
 
 
 def score_stacker(model: PipelineModel, stacked: DataFrame) -> DataFrame:

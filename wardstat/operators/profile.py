@@ -24,11 +24,6 @@ from wardstat.session import checkpoint_dir
 # 4 / MEDIAN_SKETCH_ACCURACY of a column's values.
 MEDIAN_SKETCH_ACCURACY = 10_000
 
-# Up to this many values (rows times columns) one full ranking is cheaper than
-# the two band passes with their extra jobs; above it the band avoids sorting
-# every value.
-FULL_RANK_MAX_VALUES = 50_000_000
-
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Numeric columns of ``df`` in schema order, minus ``exclude``."""
@@ -54,14 +49,17 @@ def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def join_coverage(keys: DataFrame, blocks: Mapping[str, DataFrame], key: str = "hadm_id") -> DataFrame:
     """Per block: distinct keys it holds, keys that match ``keys``, and the
-    size of ``keys``. A key match counts even if the block's values are null."""
+    size of ``keys``. A key match counts even if the block's values are null; an
+    empty block has zeros."""
     tagged = None
     for name, block in blocks.items():
         part = block.select(key).where(F.col(key).isNotNull()).distinct().withColumn("block", F.lit(name))
         tagged = part if tagged is None else tagged.unionByName(part)
     base = keys.select(key).distinct().withColumn("_in", F.lit(1))
-    per_block = tagged.join(base, key, "left").groupBy("block").agg(
+    counted = tagged.join(base, key, "left").groupBy("block").agg(
         F.count(F.lit(1)).alias("block_keys"), F.count("_in").alias("matched"))
+    names = keys.sparkSession.createDataFrame([(name,) for name in blocks], "block string")
+    per_block = names.join(counted, "block", "left").fillna(0, ["block_keys", "matched"])
     size = keys.agg(F.count(F.lit(1)).alias("cohort")).withColumn("_k", F.lit(1))
     out = per_block.withColumn("_k", F.lit(1)).join(size, "_k").drop("_k")
     return out.select("block", "block_keys", "matched", "cohort")
@@ -92,51 +90,44 @@ def ranked_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id")
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id",
-                  accuracy: int = MEDIAN_SKETCH_ACCURACY,
-                  full_rank_max_values: int = FULL_RANK_MAX_VALUES) -> DataFrame:
+                  accuracy: int = MEDIAN_SKETCH_ACCURACY) -> DataFrame:
     """Exact median of each column's non-null values (mean of the two middle
     values for an even count); null for a column without values.
 
-    Pass 1 is a partial aggregate per column: the count and two sketch
-    quantiles ``lo`` and ``hi`` just below and above the middle. Pass 2
-    counts the values under ``lo`` and keeps the distinct values in
-    ``[lo, hi]`` with their counts (repeats collapse map-side, so a value
-    held by a third of the rows is one row). Running counts over that band
-    give each band value its exact ranks. The per-column figures that reach
-    the driver are one row per column; a column whose band does not cover
-    both middle ranks is ranked in full instead. A table of at most
-    ``full_rank_max_values`` values (one row count decides) is ranked in full
-    directly.
+    The first pass is one wide aggregate: each column's count and two sketch
+    quantiles ``lo`` and ``hi`` just below and above the middle. The second
+    counts the values under ``lo``, and the third keeps the distinct values in
+    ``[lo, hi]`` with their counts (repeats collapse map-side, so a value held
+    by a third of the rows is one row). Running counts over that band give each
+    of its values its exact ranks. One row per column reaches the driver; a
+    column whose band does not cover both middle ranks is ranked in full.
     """
     spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    if df.count() * len(columns) <= full_rank_max_values:
-        return names.join(ranked_medians(df, columns, key), "column_name", "left")
-    long = _long_values(df, columns, key).select("column_name", "value")
+    values = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in columns}
     d = 2.0 / accuracy
-    sketch = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("value", [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_q"))
-    stats_rows = sketch.select("column_name", "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")).collect()
-    if not stats_rows:
-        return names.join(spark.createDataFrame([], "column_name string, median double"), "column_name", "left")
-    stats = F.broadcast(spark.createDataFrame(stats_rows, "column_name string, _n bigint, _lo double, _hi double"))
-
-    under_hi = long.join(stats, "column_name").where(F.col("value") <= F.col("_hi"))
-    keyed = under_hi.groupBy("column_name", F.when(F.col("value") >= F.col("_lo"), F.col("value")).alias("value")) \
-        .agg(F.count(F.lit(1)).alias("_c"))
-    # Small (the band plus one row per column) and read three times: pin it,
-    # so the source is read twice in all, once per pass.
+    band_ends = [max(0.0, 0.5 - d), min(1.0, 0.5 + d)]
+    found_ends = df.agg(*(F.struct(F.count(v), F.percentile_approx(v, band_ends, accuracy)).alias(f"c{i}")
+                          for i, v in enumerate(values.values()))).first()
+    ends = {c: (n, *q) for c, (n, q) in zip(columns, found_ends, strict=True) if n}
+    if not ends:
+        return names.withColumn("median", F.lit(None).cast("double"))
+    under = df.agg(*(F.count_if(values[c] < lo).alias(f"c{i}") for i, (c, (_, lo, _)) in enumerate(ends.items()))).first()
+    stats_rows = [(c, *ends[c], below) for c, below in zip(ends, under, strict=True)]
+    stats = F.broadcast(spark.createDataFrame(
+        stats_rows, "column_name string, _n bigint, _lo double, _hi double, _below bigint"))
+    in_band = F.array(*(F.when(values[c].between(lo, hi), F.struct(F.lit(c).alias("column_name"), values[c].alias("value")))
+                        for c, (_, lo, hi) in ends.items()))
+    keyed = df.select(F.inline(F.array_compact(in_band))).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("_c"))
+    # Small and read several times: pinned, so that the source is not read again.
     checkpoint_dir(spark)
     keyed = keyed.checkpoint(eager=True)
-    below = keyed.where(F.col("value").isNull()).select("column_name", F.col("_c").alias("_below"))
-    band = with_running_sums(keyed.where(F.col("value").isNotNull()), [F.col("column_name"), F.col("value")],
+    band = with_running_sums(keyed, [F.col("column_name"), F.col("value")],
                              {"_cum": "_c"})
     starts = band.groupBy("column_name").agg(F.min(F.col("_cum") - F.col("_c")).alias("_s"),
                                              F.sum("_c").alias("_band"))
-    ranked = (band.join(F.broadcast(starts), "column_name").join(stats, "column_name")
-              .join(F.broadcast(below), "column_name", "left")
-              .withColumn("_below", F.coalesce(F.col("_below"), F.lit(0))))
+    ranked = band.join(F.broadcast(starts), "column_name").join(stats, "column_name")
     last = F.col("_below") + F.col("_cum") - F.col("_s")
     first = last - F.col("_c") + 1
     r1, r2 = _middle_ranks("_n")
@@ -144,10 +135,9 @@ def exact_medians(df: DataFrame, columns: Sequence[str], key: str = "hadm_id",
     found = ranked.where(hit).groupBy("column_name").agg(F.avg("value").alias("median"))
 
     # Columns whose band does not hold both middle ranks (a sketch outside its bound).
-    covered = starts.join(F.broadcast(below), "column_name", "left").join(stats, "column_name").where(
-        (F.coalesce(F.col("_below"), F.lit(0)) < r1) & (F.coalesce(F.col("_below"), F.lit(0)) + F.col("_band") >= r2))
+    covered = starts.join(stats, "column_name").where((F.col("_below") < r1) & (F.col("_below") + F.col("_band") >= r2))
     good = {r["column_name"] for r in covered.select("column_name").collect()}
-    missed = [r["column_name"] for r in stats_rows if r["column_name"] not in good]
+    missed = [c for c in ends if c not in good]
     if missed:
         found = found.where(F.col("column_name").isin(sorted(good))).unionByName(ranked_medians(df, missed, key))
     return names.join(found, "column_name", "left")

@@ -30,5 +30,6 @@ def output_path(spark: SparkSession, base_dir: str, name: str) -> str:
     root = spark.conf.get(OUTPUT_CONF, None) or os.path.join(shared_dir(spark), "wardstat-output")
     if root.startswith("file:"):
         root = root[len("file:"):]
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    place = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(root, tag, name)

@@ -12,24 +12,34 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import UserDefinedType
 
 from wardstat.config import (
     CONTEXT_COLUMNS,
     DRUG_VOCAB_SIZE,
     HISTORY_VOCAB_SIZE,
+    LAB_MODEL,
     LABEL,
     MODEL_ROWS_PER_TASK,
     NOT_LAB_FEATURES,
+    NOTE_MODEL_MAX_ITER,
     PRECISION_FLOOR,
+    STACKER,
     TEST_FRACTION,
+    TEXT_MODEL_MAX_ITER,
+    VALIDATION_SHARE,
+    VALIDATION_TOLERANCE,
 )
 from wardstat.functions.text import hybrid_text
 from wardstat.operators import evaluation as ev
@@ -53,6 +63,7 @@ from wardstat.session import checkpoint_dir
 # The pretrained encoder named by the design cannot be loaded offline; jobs
 # name the hashing stand-in explicitly (see ``transformers.register_encoder``).
 DEFAULT_ENCODER = "hashing-256"
+_LOG = logging.getLogger(__name__)
 
 
 # --- split -------------------------------------------------------------------
@@ -135,7 +146,7 @@ def model_inputs(spark: SparkSession, base_dir: str, encoder: str = DEFAULT_ENCO
     embedding, label and split. Later model jobs of the same application read
     that checkpoint instead of extracting again. Returns the table, the lab
     columns and the history text column."""
-    memo = (spark.sparkContext.applicationId, os.path.abspath(base_dir), encoder)
+    memo = (spark.sparkContext.applicationId, f"{base_dir} {folder_state(spark, base_dir)}", encoder)
     if memo not in _INPUTS:
         _INPUTS[memo] = _extract_model_inputs(spark, base_dir, encoder)
     return _INPUTS[memo]
@@ -154,11 +165,24 @@ def _extract_model_inputs(spark: SparkSession, base_dir: str, encoder: str) -> t
     return rows.checkpoint(eager=True), labs, hist
 
 
+def folder_state(spark: SparkSession, base_dir: str) -> int:
+    """A number that changes when any table in ``base_dir`` is written again."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(base_dir)
+    files, state = folder.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(folder, True), 0
+    while files.hasNext():
+        file = files.next()
+        state ^= hash((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return state
+
+
 # --- the ensemble ----------------------------------------------------------------
 
 def data_digest(train: DataFrame) -> list[int]:
-    """Row count, key sum and label sum of the training rows: one aggregate."""
-    row = train.agg(F.count(F.lit(1)), F.sum("hadm_id"), F.sum(LABEL)).first()
+    """Row count and a sum of hashes over every column that a model reads: one
+    aggregate. Embeddings are left out, as they follow from text and encoder."""
+    read = sorted(f"`{f.name}`" for f in train.schema.fields if not isinstance(f.dataType, UserDefinedType))
+    row = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*read).cast("decimal(38,0)"))).first()
     return [int(v or 0) for v in row]
 
 
@@ -208,9 +232,11 @@ class ReadmissionEnsemble:
         base = {"name": name, "encoder": self.encoder}
         if spec is not None:
             base.update(kind=spec.kind, text=spec.text_col, vocab=spec.vocab_size,
-                        numeric=list(spec.numeric_cols), lab=self.lab_params)
+                        numeric=list(spec.numeric_cols), context=list(spec.context),
+                        lab={**LAB_MODEL, **self.lab_params}, iterations=[NOTE_MODEL_MAX_ITER, TEXT_MODEL_MAX_ITER])
         else:
-            base.update(stacker=self.stacker_params)
+            base.update(stacker={**STACKER, **self.stacker_params}, precision_floor=PRECISION_FLOOR)
+        base.update(stopping=[VALIDATION_SHARE, VALIDATION_TOLERANCE])
         return base
 
     def _save(self, name: str, model: PipelineModel, fp: str, extra: dict | None = None) -> None:
@@ -219,19 +245,34 @@ class ReadmissionEnsemble:
         self.spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1) \
             .write.mode("overwrite").text(self._path(f"{name}.manifest"))
 
+    def _read(self, name: str) -> tuple[PipelineModel, dict]:
+        manifest = json.loads(self.spark.read.text(self._path(f"{name}.manifest")).first()[0])
+        return PipelineModel.load(self._path(name)), manifest
+
     def _load(self, name: str, fp: str) -> tuple[PipelineModel, dict] | None:
+        """The saved model if it was fitted on the same rows and settings; a
+        missing or damaged one is fitted again."""
         try:
-            manifest = json.loads(self.spark.read.text(self._path(f"{name}.manifest")).first()[0])
-            if manifest.get("fingerprint") != fp:
-                return None
-            return PipelineModel.load(self._path(name)), manifest
-        except Exception:
+            model, manifest = self._read(name)
+        except (AnalysisException, Py4JJavaError, ValueError, TypeError) as reason:
+            _LOG.info("model %s is fitted anew: %s", name, str(reason).splitlines()[0])
             return None
+        return (model, manifest) if manifest.get("fingerprint") == fp else None
+
+    def load(self) -> "ReadmissionEnsemble":
+        """The saved models as they are, ready to score; no training rows are
+        needed, and a missing model is an error."""
+        for spec in self.specs:
+            self.models[spec.name] = self._read(spec.name)[0]
+        self.stacker, manifest = self._read("stacker")
+        self.threshold, self.train_auc = manifest["threshold"], manifest["train_auc"]
+        self.status = dict.fromkeys([*self.models, "stacker"], "loaded")
+        return self
 
     # training
     def fit(self, rows: DataFrame, resume: bool = True) -> "ReadmissionEnsemble":
         """Fit (or reload) every model on the rows whose split is 'train'."""
-        train = rows.where(F.col("split") == "train")
+        train = rows.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
         digest = data_digest(train)
         cached = [sized_for_fits(train, digest[0])]
         try:
@@ -289,8 +330,10 @@ class ReadmissionEnsemble:
         return out
 
     def stacked(self, rows: DataFrame) -> DataFrame:
-        """The stacker's input: opinions beside the unscaled context."""
-        return self.opinions(rows).select("hadm_id", LABEL, "split", *models.OPINIONS, *CONTEXT_COLUMNS)
+        """The stacker's input: opinions beside the unscaled context, with the
+        label and the split where ``rows`` has them."""
+        known = [c for c in (LABEL, "split") if c in rows.columns]
+        return self.opinions(rows).select("hadm_id", *known, *models.OPINIONS, *CONTEXT_COLUMNS)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Probability and thresholded prediction (probability > threshold)."""

@@ -12,6 +12,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+#: How the export writes a null; read it back with ``nullValue`` set to it.
+NULL_MARK = "\\N"
+
+
 def export_csv(
     df: DataFrame,
     path: str,
@@ -19,6 +23,7 @@ def export_csv(
     single_file: bool = False,
 ) -> None:
     """Write a headed CSV export, every field quoted, replacing earlier output.
+    Nulls are written as ``NULL_MARK``, so an empty text stays an empty text.
 
     With ``order_by`` the export is globally sorted: Spark range-partitions
     the rows, so the part files read in name order give the sorted table.
@@ -32,6 +37,9 @@ def export_csv(
         out.write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
+        .option("nullValue", NULL_MARK)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)

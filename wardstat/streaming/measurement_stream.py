@@ -50,15 +50,16 @@ def item_state(readings: DataFrame, concepts: Mapping[str, Sequence[int]], value
 def start_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType,
                  concepts: Mapping[str, Sequence[int]], folder: str, max_files_per_trigger: int | None = None,
                  available_now: bool = True):
-    """Start the stateful query over Parquet files arriving in ``source_dir``.
+    """Start the stateful query over Parquet data arriving in ``source_dir``:
+    files whose names match ``file_glob``, or folders of part files.
 
     Returns the running ``StreamingQuery``; with ``available_now`` it stops
     by itself once every file present at start has been consumed.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    state = item_state(reader.parquet(source_dir), concepts)
+    state = item_state(reader.parquet(f"{source_dir}/{file_glob}"), concepts)
     changes = os.path.join(folder, "changes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
