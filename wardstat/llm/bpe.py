@@ -19,8 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import read_table
-from wardstat.session import ship_package
+from wardstat.llm.tables import prepare_workers, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -45,7 +44,7 @@ class ByteBpe:
     a broadcast of the vocabulary's fixed size."""
 
     def __init__(self, spark: SparkSession, rank_file: str):
-        ship_package(spark)
+        prepare_workers(spark)
         with open(rank_file, "rb") as f:
             self._ranks = spark.sparkContext.broadcast(f.read())
 

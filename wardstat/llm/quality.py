@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import read_table
-from wardstat.session import ship_package
+from wardstat.llm.tables import prepare_workers, read_table
 
 CHUNK = 512
 WIDTH = 5
@@ -181,7 +180,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     driver. Labels come from ``labels.quality`` and join on ``doc_id``; null
     labels are left out. Without labels of both kinds every text gets one score:
     near 1, or near 0 when all labels are 0."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

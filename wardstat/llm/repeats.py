@@ -20,8 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import read_table, written
-from wardstat.session import ship_package
+from wardstat.llm.tables import prepare_workers, read_table, written
 
 MATCH_BYTES = 100
 GRAM = 32
@@ -246,7 +245,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row per input row: ``<id_col>, n_bytes, n_removed, n_spans``
     (runs of removed bytes) and ``kept`` (the remaining bytes).
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     shared = written(rows.groupBy("id").count().filter("count > 1 and id is not null").select("id"))
     placed = rows.filter("id is not null")

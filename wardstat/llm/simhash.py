@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.components import components
-from wardstat.llm.tables import read_table, written
-from wardstat.session import ship_package
+from wardstat.llm.tables import prepare_workers, read_table, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -183,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if max_bits // len(PART_BITS) > 1:
         raise ValueError("max_bits can be 5 at most")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     reach = RADIUS + max_bits // len(PART_BITS)
 
     @F.pandas_udf("long")

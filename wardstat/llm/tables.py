@@ -7,7 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.session import shared_dir
+from wardstat.session import shared_dir, ship_package
+
+BATCH_BYTES_CONF, DEFAULT_BATCH_BYTES, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
 
 _WRITTEN: list[tuple[SparkSession, str]] = []
 
@@ -17,6 +19,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and give them whole texts in
+    small batches: a worker keeps the memory of the largest batch it has seen.
+    A batch size that the session sets itself stays."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_CONF, DEFAULT_BATCH_BYTES) == DEFAULT_BATCH_BYTES:
+        spark.conf.set(BATCH_BYTES_CONF, BATCH_BYTES)
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.quality import labelled_sample
-from wardstat.llm.tables import read_table
-from wardstat.session import ship_package
+from wardstat.llm.tables import prepare_workers, read_table
 
 #: Words that tell kinds of toxic text apart; each kind is a category before the general one.
 CATEGORY_WORDS = {
@@ -127,7 +126,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     """A chain fitted on at most ``sample_rows`` documents with a label in
     ``labels.toxic``, a fifth of the labels being left for tests. Only hashes of
     their word starts reach the driver. Without labels no text counts as toxic."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
