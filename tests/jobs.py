@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from wardstat.plans import cohort, evaluation, features, measurements, streams, text, training
+from wardstat.plans import cohort, evaluation, features, measurements, reports, streams, text, training
 
-MODULES = (cohort, measurements, text, features, evaluation, training, streams)
+MODULES = (cohort, measurements, text, features, evaluation, training, streams, reports)
 
 
 def job(name: str):

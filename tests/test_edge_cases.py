@@ -197,6 +197,23 @@ def test_curve_threshold_and_metrics(spark):
     assert evaluation.correlations(const, ["score"], "y").first().correlation is None
 
 
+def test_quality_by_group(spark):
+    rows = [("a", 0.9, 1, 1), ("a", 0.5, 0, 1), ("a", 0.5, 1, 1), ("a", 0.1, 0, 0), ("b", 0.7, 0, 1), (None, 0.2, 1, 0)]
+    df = spark.createDataFrame(rows, "g string, probability double, readmitted_30d int, prediction int")
+    got = {r.group_value: tuple(r)[2:] for r in evaluation.quality_by_group(df, ["g"]).collect()}
+    assert got == {"a": (4, 2, 3, 1.0, pytest.approx(2 / 3), 0.875), "b": (1, 0, 1, 0.0, 0.0, None),
+                   "(missing)": (1, 1, 0, 0.0, 0.0, None)}
+
+
+def test_care_episodes(spark):
+    day = lambda n: ts(f"2150-01-{n:02d}")
+    rows = [(1, 10, day(1), day(5), None), (1, 11, day(3), day(4), None), (1, 12, day(5), day(9), None),
+            (1, 13, day(11), day(10), None), (None, 14, day(1), day(2), None), (None, 15, day(1), None, None)]
+    got = {r.first_hadm_id: (r.episode_end, r.stays, r.days_to_next, r.returned_30d)
+           for r in cohort.care_episodes(spark.createDataFrame(rows, ADM_SCHEMA)).collect()}
+    assert got == {10: (day(9), 3, 2.0, 1), 13: (day(11), 1, None, 0), 14: (day(2), 1, None, 0), 15: (day(1), 1, None, 0)}
+
+
 def test_strip_matches_python_strip(spark):
     from wardstat.functions.columns import strip_whitespace
     # Made-up texts: every kind of edge whitespace Python strips, inner runs

@@ -99,6 +99,40 @@ def readmission_labels(admissions: DataFrame, horizon: float = HORIZON_DAYS) ->
     }).withColumn("readmitted_30d", recurrence_label("days_to_next", horizon))
 
 
+def stays_in_past_year(admissions: DataFrame, name: str = "admissions_past_year") -> DataFrame:
+    """Add the number of the patient's other stays that began before this one,
+    at most 365 days of 24 hours earlier; 0 without a patient or a time."""
+    earlier = F.expr("""count(admittime) over (partition by subject_id order by admittime range between
+        interval '365 00:00:00.000000' day to second preceding and interval '0 00:00:00.000001' day to second preceding)""")
+    known = F.col("subject_id").isNotNull() & F.col("admittime").isNotNull()
+    return admissions.withColumn(name, F.when(known, earlier).otherwise(0).cast("bigint"))
+
+
+def care_episodes(admissions: DataFrame, horizon: float = HORIZON_DAYS) -> DataFrame:
+    """Stays of a patient that share any moment, directly or through others,
+    joined into one episode each, with the gap to the patient's next episode.
+
+    A stay without a discharge, or discharged before it began, ends when it
+    begins. Stays without a patient or a time are episodes of their own.
+    """
+    patient = ["subject_id", "_stay"]
+    in_order = Window.partitionBy(*patient).orderBy(F.col("admittime").asc_nulls_last(), "hadm_id")
+    stays = admissions.select("subject_id", "hadm_id", "admittime",
+                              F.when(F.col("subject_id").isNull(), F.col("hadm_id")).alias("_stay"),
+                              F.when(F.col("admittime").isNotNull(), F.greatest("admittime", "dischtime")).alias("_end"))
+    reach = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stays = stays.withColumn("_joins", F.coalesce(F.col("admittime") <= reach, F.lit(False)).cast("int"))
+    stays = stays.withColumn("_episode", F.sum(1 - F.col("_joins")).over(in_order))
+    episodes = stays.groupBy(*patient, "_episode").agg(
+        F.min(F.struct("admittime", "hadm_id"))["hadm_id"].alias("first_hadm_id"),
+        F.min("admittime").alias("episode_start"), F.max("_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("stays"))
+    following = F.lead("episode_start").over(Window.partitionBy(*patient).orderBy("_episode"))
+    return episodes.withColumn("days_to_next", fractional_days("episode_end", following)).select(
+        "subject_id", "first_hadm_id", "episode_start", "episode_end", "stays", "days_to_next",
+        recurrence_label("days_to_next", horizon).alias("returned_30d"))
+
+
 def surviving(admissions: DataFrame) -> DataFrame:
     """Stays that did not end in death (null deathtime)."""
     return admissions.where(F.col("deathtime").isNull())

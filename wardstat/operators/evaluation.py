@@ -98,6 +98,30 @@ def roc_auc(df: DataFrame, label: str = "readmitted_30d", score: str = "score")
     return part.select(F.try_divide(F.col("_area"), F.col("_P") * F.col("_N")).cast("double").alias("auc"))
 
 
+def quality_by_group(df: DataFrame, groups: Sequence[str], label: str = "readmitted_30d", score: str = "probability",
+                     prediction: str = "prediction", missing: str = "(missing)") -> DataFrame:
+    """Counts, recall, precision and exact ROC area for each value of each
+    column in ``groups``. One global order serves all groups: what earlier
+    groups add to the running total is taken off again."""
+    named = F.explode(F.array(*(F.struct(
+        F.lit(g).alias("attribute"), F.coalesce(g, F.lit(missing)).alias("group_value")) for g in groups)))
+    positive, flagged = F.col(label) == 1, F.col(prediction) == 1
+    counts = df.select(label, score, prediction, named.alias("_g")).groupBy(
+        "_g.attribute", "_g.group_value", F.col(score).cast("double").alias("threshold")).agg(
+        F.count_if(positive).alias("_pos"), F.count_if(~positive).alias("_neg"),
+        F.count_if(flagged).alias("_flagged"), F.count_if(positive & flagged).alias("_hit"))
+    cum = with_running_sums(counts, ["attribute", "group_value", F.col("threshold").desc()], {"_tp": "_pos"})
+    sums = cum.groupBy("attribute", "group_value").agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("admissions"), F.sum("_pos").alias("readmitted"),
+        F.sum("_flagged").alias("flagged"), F.sum("_hit").alias("_hit"), F.sum("_neg").alias("_N"),
+        F.sum(F.col("_neg") * (F.col("_tp") - F.col("_pos") / 2.0)).alias("_area"),
+        F.min(F.col("_tp") - F.col("_pos")).alias("_before"))
+    share = lambda of: F.coalesce(F.try_divide(F.col("_hit"), F.col(of)), F.lit(0.0))
+    area = F.try_divide(F.col("_area") - F.col("_before") * F.col("_N"), F.col("readmitted") * F.col("_N"))
+    return sums.select("attribute", "group_value", "admissions", "readmitted", "flagged",
+                       share("readmitted").alias("recall"), share("flagged").alias("precision"), area.alias("roc_auc"))
+
+
 def binary_metrics(df: DataFrame, label: str = "readmitted_30d", prediction: str = "prediction") -> DataFrame:
     """Positive-class recall, precision and F1 as one row; 0 on a zero denominator."""
     y, p = F.col(label) == 1, F.col(prediction) == 1

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -167,3 +167,38 @@ def impute(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
         c: F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(m).cast("double"))
         for c, m in medians.items()
     })
+
+
+def compare_groups(rows: DataFrame, group: str, numeric: Sequence[str], texts: Sequence[str],
+                   missing: str = "(missing)") -> DataFrame:
+    """Two groups of rows (``group`` is 1 or 0) compared on their columns.
+
+    A numeric column gives one row with level ''; each value of a text column
+    is a level, measured as 1 for rows that have it and 0 for the others.
+    Returns ``characteristic, level``, per group the number of values and their
+    mean, and ``smd``: the difference of the means over the root of the mean
+    population variance, null where that is 0 or a group is empty.
+    """
+    entry = lambda name, text, level, value: F.struct(
+        F.lit(name).alias("characteristic"), F.lit(text).alias("text"), level.alias("level"),
+        value.cast("double").alias("value"))
+    entries = F.explode(F.array(
+        *(entry(c, False, F.lit(""), F.col(c)) for c in numeric),
+        *(entry(c, True, F.coalesce(c, F.lit(missing)), F.lit(1)) for c in texts)))
+    value = lambda g: F.when(F.col(group) == g, F.col("value"))
+    stats = rows.select(group, entries.alias("entry")).select(group, "entry.*").groupBy(
+        "characteristic", "text", "level").agg(*(
+            f(value(g)).alias(f"{name}_{g}") for g in (1, 0)
+            for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_pop))))
+    # Every row has one level of each text column, so the levels add up to the group.
+    levels = Window.partitionBy("characteristic")
+    for g in (1, 0):
+        size = F.sum(f"n_{g}").over(levels)
+        share = F.try_divide(F.col(f"n_{g}"), size)
+        stats = stats.withColumns({
+            f"mean_{g}": F.when(F.col("text"), share).otherwise(F.col(f"mean_{g}")),
+            f"var_{g}": F.when(F.col("text"), share * (1 - share)).otherwise(F.col(f"var_{g}")),
+            f"n_{g}": F.when(F.col("text"), size).otherwise(F.col(f"n_{g}"))})
+    spread = F.sqrt((F.col("var_1") + F.col("var_0")) / 2)
+    return stats.select("characteristic", "level", "n_1", "n_0", "mean_1", "mean_0",
+                        F.try_divide(F.col("mean_1") - F.col("mean_0"), spread).alias("smd"))

@@ -471,6 +471,14 @@ def base_model_holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.roc_auc_by_score(scored, names, LABEL, "model")
 
 
+def ensemble_subgroup_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out quality of the ensemble per patient group, to reveal groups that
+    it serves worse."""
+    groups = ("gender", "race", "insurance", "language")
+    known = cohort_frame(spark, base_dir, groups[1:]).select("hadm_id", *groups)
+    return ev.quality_by_group(_holdout_scores(spark, base_dir).join(known, "hadm_id"), groups, LABEL)
+
+
 def end_to_end_readmission_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract, train (resuming saved models), score and audit in one run;
     the audit metrics followed by the split sizes and threshold."""
