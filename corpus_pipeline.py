@@ -66,8 +66,10 @@ def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document (``ids``, little-endian 32-bit), their number,
     and the digest of the text that they decode to."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return bpe.encode(docs).select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                                   F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    # Written in between, so that the Python workers that encoded also decode;
+    # in one step, two sets of them would hold the vocabulary side by side.
+    return written(bpe.encode(docs)).select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                                            F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
 
 
 STAGES = [
