@@ -16,7 +16,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from wardstat.config import CONTEXT_COLUMNS
 from wardstat.operators import evaluation as ev
 from wardstat.operators.models import fit_penalised_logistic
-from wardstat.operators.transformers import SentenceEmbedder
+from wardstat.operators.transformers import HashedText
+from wardstat.plans import training
 from wardstat.plans.training import ReadmissionEnsemble, data_digest
 
 
@@ -74,7 +75,7 @@ def planted_rows(spark, n: int = 2000):
         *[(F.col("u") * (i + 1)).alias(c) for i, c in enumerate(CONTEXT_COLUMNS)],
     )
     rows = rows.withColumn("split", F.when(F.col("hadm_id") >= n * 0.8, "test").otherwise("train"))
-    return SentenceEmbedder(inputCol="tagged_text", outputCol="embedding").transform(rows).cache()
+    return HashedText(inputCol="tagged_text", outputCol="embedding").transform(rows).cache()
 
 
 def test_ensemble_learns_planted_signal_and_resumes(spark):
@@ -103,6 +104,11 @@ def test_ensemble_learns_planted_signal_and_resumes(spark):
     same = again.score(test).select("hadm_id", F.col("probability").alias("p2")).join(scored, "hadm_id")
     assert same.where(F.abs(F.col("p2") - F.col("probability")) > 1e-12).count() == 0
 
+    # One model alone finds what the whole ensemble saved.
+    alone = ReadmissionEnsemble(spark, folder, ["creat_last", "hr_mean"], "diagnosis_list_text")
+    alone.fit_only("pharm", rows.drop("embedding", "tagged_text"))
+    assert alone.status == {"pharm": "loaded"}
+
     # New stays have neither a label nor a split, and scoring needs no training rows.
     loaded = ReadmissionEnsemble(spark, folder, ["creat_last", "hr_mean"], "diagnosis_list_text").load()
     fresh = loaded.score(test.drop("readmitted_30d", "split")).select("hadm_id", F.col("probability").alias("p2"))
@@ -121,13 +127,22 @@ def test_ensemble_learns_planted_signal_and_resumes(spark):
     shutil.rmtree(folder)
 
 
-def test_embeddings_do_not_depend_on_batching(spark):
-    texts = spark.createDataFrame([(i, f"note {i} hospice " * (i % 4)) for i in range(50)], "id int, t string")
-    a = SentenceEmbedder(inputCol="t", outputCol="e", batchSize=3).transform(texts)
-    b = SentenceEmbedder(inputCol="t", outputCol="e", batchSize=32).transform(texts.repartition(3))
-    left = {r.id: r.e.toArray() for r in a.collect()}
-    right = {r.id: r.e.toArray() for r in b.collect()}
-    assert all(np.allclose(left[k], right[k]) for k in left)
+def test_hashed_texts(spark):
+    texts = ["fall risk", "Fall  RISK!", "risk fall", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = {r.id: r.e.toArray() for r in HashedText(inputCol="t", outputCol="e").transform(df).collect()}
+    assert np.array_equal(got[0], got[1]) and not np.array_equal(got[0], got[2])
+    assert np.isclose(np.linalg.norm(got[0]), 1) and not got[3].any() and not got[4].any()
+
+
+def test_one_model_reads_only_its_tables(spark, data_dir, tmp_path):
+    tables = ("admissions", "patients", "services", "prescriptions", "diagnoses_icd", "procedures_icd")
+    for name in tables:
+        os.symlink(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    coefficients = training.drug_model_coefficients(spark, str(tmp_path)).collect()
+    assert coefficients[-1].feature == "intercept"
+    folder = training.ensemble_folder(spark, str(tmp_path))
+    assert sorted(os.listdir(folder)) == ["pharm", "pharm.manifest"]
 
 
 def test_training_partitions_follow_row_count(spark):

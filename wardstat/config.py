@@ -117,7 +117,3 @@ VALIDATION_TOLERANCE = 0.001
 # Logistic models: iteration limits of the note model and the text models.
 NOTE_MODEL_MAX_ITER = 2000
 TEXT_MODEL_MAX_ITER = 1000
-
-# Sentence encoder named by the note model, with its batch size.
-NOTE_ENCODER = "pritamdeka/S-PubMedBert-MS-MARCO"
-ENCODER_BATCH_SIZE = 32

@@ -9,26 +9,20 @@ numbers per column, the vocabulary at most ``vocabSize`` terms.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.functions import array_to_vector, predict_batch_udf
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, NGram, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
-from wardstat.config import ENCODER_BATCH_SIZE, TOKEN_PATTERN
+from wardstat.config import TOKEN_PATTERN
 from wardstat.functions.text import tokens
-from wardstat.session import ship_package
-
 
 
 def english_stop_words() -> list[str]:
@@ -172,73 +166,28 @@ class TfidfModel(Model, _TfidfParams, DefaultParamsReadable, DefaultParamsWritab
         return raw.join(norms, key).select(key, "term", (F.col("_w") / F.col("_norm")).alias("weight"))
 
 
-# --- sentence embeddings ---------------------------------------------------
-
-_WORD = re.compile(r"\w\w+")
-
-
-def hashing_encoder(dim: int = 256) -> Callable[[np.ndarray], np.ndarray]:
-    """A stand-in text encoder for environments without the pretrained model:
-    signed feature hashing of lower-cased word unigrams and bigrams,
-    L2-normalised. Deterministic and batch-independent."""
-    import xxhash
-
-    def encode(texts: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(texts), dim), dtype=np.float32)
-        for i, t in enumerate(texts):
-            words = _WORD.findall(str(t).lower())
-            grams = words + [a + " " + b for a, b in zip(words, words[1:])]
-            for g in grams:
-                h = xxhash.xxh64_intdigest(g)
-                out[i, h % dim] += 1.0 if (h >> 63) & 1 else -1.0
-            norm = float(np.linalg.norm(out[i]))
-            if norm > 0:
-                out[i] /= norm
-        return out
-
-    return encode
-
-
-ENCODERS: dict[str, Callable[[], Callable[[np.ndarray], np.ndarray]]] = {
-    "hashing-256": lambda: hashing_encoder(256),
-}
-
-
-def register_encoder(name: str, factory: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> None:
-    """Make an encoder available by name. ``factory`` runs once per Python
-    worker and returns a function from a batch of texts to a float32 matrix."""
-    ENCODERS[name] = factory
-
+# --- note features -----------------------------------------------------------
 
-class SentenceEmbedder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Embeds a text column with a named encoder as a distributed,
-    Arrow-batched inference job. Only the encoder's name is saved."""
+class HashedText(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Texts as vectors of unit length: counts of words and of pairs of
+    neighbouring words, hashed into ``numFeatures`` places. Null is empty, and
+    an empty text gives the zero vector."""
 
-    encoder = Param(Params._dummy(), "encoder", "name of a registered encoder", TypeConverters.toString)
-    batchSize = Param(Params._dummy(), "batchSize", "texts per encoder call", TypeConverters.toInt)
+    numFeatures = Param(Params._dummy(), "numFeatures", "length of the vector", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None, encoder: str = "hashing-256",
-                 batchSize: int = ENCODER_BATCH_SIZE):
+    def __init__(self, *, inputCol=None, outputCol=None, numFeatures: int = 256):
         super().__init__()
-        self._setDefault(encoder="hashing-256", batchSize=ENCODER_BATCH_SIZE)
+        self._setDefault(numFeatures=256)
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        name = self.getOrDefault(self.encoder)
-        if name not in ENCODERS:
-            raise ValueError(f"unknown encoder {name!r}; register it with register_encoder()")
-        factory = ENCODERS[name]
-        ship_package(dataset.sparkSession)
-
-        def make_predict_fn():
-            encode = factory()
-            return lambda texts: encode(texts)
-
-        embed = predict_batch_udf(make_predict_fn, return_type=ArrayType(FloatType()),
-                                  batch_size=self.getOrDefault(self.batchSize))
-        text = F.coalesce(F.col(self.getInputCol()), F.lit(""))
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(embed(text)))
+        out = self.getOutputCol()
+        words, pairs, counts = f"{out}_words", f"{out}_pairs", f"{out}_counts"
+        df = dataset.withColumn(words, F.coalesce(_token_column(self.getInputCol(), ()), F.array().cast("array<string>")))
+        df = NGram(n=2, inputCol=words, outputCol=pairs).transform(df).withColumn(words, F.concat(words, pairs))
+        df = HashingTF(numFeatures=self.getOrDefault(self.numFeatures), inputCol=words, outputCol=counts).transform(df)
+        return Normalizer(p=2.0, inputCol=counts, outputCol=out).transform(df).drop(words, pairs, counts)
 
 
 # --- class weights -----------------------------------------------------------

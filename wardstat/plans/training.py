@@ -15,6 +15,7 @@ import json
 import logging
 import math
 import os
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
@@ -23,7 +24,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import UserDefinedType
+from pyspark.sql.types import NumericType, UserDefinedType
 
 from wardstat.config import (
     CONTEXT_COLUMNS,
@@ -49,8 +50,8 @@ from wardstat.operators.cohort import episode_order
 from wardstat.operators.ordering import with_position
 from wardstat.operators.transformers import (
     english_stop_words,
+    HashedText,
     PopulationScaler,
-    SentenceEmbedder,
     TfidfVectorizer,
     balanced_weights,
 )
@@ -60,9 +61,8 @@ from wardstat.plans.features import build_feature_table, context_columns, contex
 from wardstat.plans.text import tagged_frame
 from wardstat.session import checkpoint_dir
 
-# The pretrained encoder named by the design cannot be loaded offline; jobs
-# name the hashing stand-in explicitly (see ``transformers.register_encoder``).
-DEFAULT_ENCODER = "hashing-256"
+# What turns note texts into vectors; it is part of what a saved model was fitted on.
+DEFAULT_ENCODER = "hashed-pairs-256"
 _LOG = logging.getLogger(__name__)
 
 
@@ -135,24 +135,24 @@ def history_column(table: DataFrame) -> str:
     return "full_history_text" if "full_history_text" in table.columns else "diagnosis_list_text"
 
 
-# Checkpointed model inputs of this application, by (application, input folder, encoder).
-_INPUTS: dict[tuple[str, str, str], tuple[DataFrame, list[str], str]] = {}
+# Checkpointed model inputs of this application, by (application, input folder).
+_INPUTS: dict[tuple[str, str], tuple[DataFrame, list[str], str]] = {}
 
 
-def model_inputs(spark: SparkSession, base_dir: str, encoder: str = DEFAULT_ENCODER) -> tuple[DataFrame, list[str], str]:
+def model_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str], str]:
     """Every cohort stay with what the four models read, computed once per
     application and input folder and kept as a reliable checkpoint in the
     shared folder: context, lab columns, texts, risk-tagged note text and its
     embedding, label and split. Later model jobs of the same application read
     that checkpoint instead of extracting again. Returns the table, the lab
     columns and the history text column."""
-    memo = (spark.sparkContext.applicationId, f"{base_dir} {folder_state(spark, base_dir)}", encoder)
+    memo = (spark.sparkContext.applicationId, f"{base_dir} {folder_state(spark, base_dir)}")
     if memo not in _INPUTS:
-        _INPUTS[memo] = _extract_model_inputs(spark, base_dir, encoder)
+        _INPUTS[memo] = _extract_model_inputs(spark, base_dir)
     return _INPUTS[memo]
 
 
-def _extract_model_inputs(spark: SparkSession, base_dir: str, encoder: str) -> tuple[DataFrame, list[str], str]:
+def _extract_model_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str], str]:
     table = build_feature_table(spark, base_dir)
     labs = lab_feature_columns(table)
     hist = history_column(table)
@@ -160,7 +160,7 @@ def _extract_model_inputs(spark: SparkSession, base_dir: str, encoder: str) -> t
             hybrid_text("clinical_text", "diagnosis_list_text", "procedure_list_text").alias("hybrid_text")]
     rows = tagged_frame(context_columns(table, None, keep), keep=True)
     rows = rows.join(ordered_split(table), "hadm_id").fillna(0, subset=list(CONTEXT_COLUMNS))
-    rows = SentenceEmbedder(inputCol="tagged_text", outputCol="embedding", encoder=encoder).transform(rows)
+    rows = HashedText(inputCol="tagged_text", outputCol="embedding").transform(rows)
     checkpoint_dir(spark)
     return rows.checkpoint(eager=True), labs, hist
 
@@ -178,10 +178,13 @@ def folder_state(spark: SparkSession, base_dir: str) -> int:
 
 # --- the ensemble ----------------------------------------------------------------
 
-def data_digest(train: DataFrame) -> list[int]:
-    """Row count and a sum of hashes over every column that a model reads: one
-    aggregate. Embeddings are left out, as they follow from text and encoder."""
-    read = sorted(f"`{f.name}`" for f in train.schema.fields if not isinstance(f.dataType, UserDefinedType))
+def data_digest(train: DataFrame, columns: Collection[str] | None = None) -> list[int]:
+    """Row count and a sum of hashes over ``columns`` (by default all): one
+    aggregate. Embeddings are left out, as they follow from text and encoder;
+    numbers count by value, whatever their type."""
+    read = [F.col(f"`{f.name}`").cast("double") if isinstance(f.dataType, NumericType) else F.col(f"`{f.name}`")
+            for f in sorted(train.schema.fields, key=lambda f: f.name)
+            if not isinstance(f.dataType, UserDefinedType) and (columns is None or f.name in columns)]
     row = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*read).cast("decimal(38,0)"))).first()
     return [int(v or 0) for v in row]
 
@@ -233,7 +236,9 @@ class ReadmissionEnsemble:
         if spec is not None:
             base.update(kind=spec.kind, text=spec.text_col, vocab=spec.vocab_size,
                         numeric=list(spec.numeric_cols), context=list(spec.context),
-                        lab={**LAB_MODEL, **self.lab_params}, iterations=[NOTE_MODEL_MAX_ITER, TEXT_MODEL_MAX_ITER])
+                        iterations=[NOTE_MODEL_MAX_ITER, TEXT_MODEL_MAX_ITER])
+            if spec.kind == "boosted":
+                base.update(lab={**LAB_MODEL, **self.lab_params})
         else:
             base.update(stacker={**STACKER, **self.stacker_params}, precision_floor=PRECISION_FLOOR)
         base.update(stopping=[VALIDATION_SHARE, VALIDATION_TOLERANCE])
@@ -283,23 +288,37 @@ class ReadmissionEnsemble:
             for frame in cached:
                 frame.unpersist()
 
+    def _fit_base(self, spec: models.BaseSpec, train: DataFrame, resume: bool) -> str:
+        """Fit (or reload) one base model; returns the fingerprint of what it read."""
+        text = {"tagged_text", "risk_score"} if spec.kind == "note" else {spec.text_col}
+        read = {"hadm_id", LABEL, *spec.context, *spec.numeric_cols, *text}
+        fp = fingerprint(data_digest(train, read), self._config(spec.name))
+        loaded = self._load(spec.name, fp) if resume else None
+        if loaded is None:
+            self.models[spec.name] = models.fit_base(spec, train, lab_params=self.lab_params)
+            self._save(spec.name, self.models[spec.name], fp)
+        else:
+            self.models[spec.name] = loaded[0]
+        self.status[spec.name] = "fitted" if loaded is None else "loaded"
+        return fp
+
+    def fit_only(self, name: str, rows: DataFrame, resume: bool = True) -> models.BaseSpec:
+        """Fit (or reload) the base model ``name`` and no other; ``rows`` need
+        only the columns that it reads."""
+        spec = next(s for s in self.specs if s.name == name)
+        train = rows.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
+        train = sized_for_fits(train, train.count())
+        try:
+            self._fit_base(spec, train, resume)
+        finally:
+            train.unpersist()
+        return spec
+
     def _fit(self, cached: list[DataFrame], digest: list[int], resume: bool) -> "ReadmissionEnsemble":
         train = cached[0]
-        base_fps = [fingerprint(digest, self._config(spec.name)) for spec in self.specs]
-
-        def fit_one(spec, fp) -> tuple[str, PipelineModel, str]:
-            loaded = self._load(spec.name, fp) if resume else None
-            if loaded is not None:
-                return spec.name, loaded[0], "loaded"
-            model = models.fit_base(spec, train, lab_params=self.lab_params)
-            self._save(spec.name, model, fp)
-            return spec.name, model, "fitted"
-
         # The base models are independent: fit them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=min(self.parallel_fits, len(self.specs))) as pool:
-            for name, model, status in pool.map(fit_one, self.specs, base_fps):
-                self.models[name] = model
-                self.status[name] = status
+            base_fps = list(pool.map(lambda spec: self._fit_base(spec, train, resume), self.specs))
         fp = fingerprint(digest, {**self._config("stacker"), "bases": base_fps})
         loaded = self._load("stacker", fp) if resume else None
         if loaded is not None:
@@ -361,41 +380,53 @@ def note_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
                        vector_to_array("embedding", "float32").alias("embedding"))
 
 
+def _base_model(spark: SparkSession, base_dir: str, name: str) -> tuple[models.BaseSpec, PipelineModel, DataFrame]:
+    """One base model with the rows that it can score. The medication and
+    history models read neither measurements nor notes, so these stay unread."""
+    if name in ("pharm", "hist"):
+        checkpoint_dir(spark)
+        rows = labelled_rows(spark, base_dir).fillna(0, subset=list(CONTEXT_COLUMNS)).checkpoint()
+        labs, hist = [], "diagnosis_list_text"
+    else:
+        rows, labs, hist = model_inputs(spark, base_dir)
+    ens = ReadmissionEnsemble(spark, ensemble_folder(spark, base_dir), labs, hist)
+    spec = ens.fit_only(name, rows)
+    return spec, ens.models[name], rows
+
+
 def _opinion(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    ens, rows = trained_ensemble(spark, base_dir)
-    return ens.opinions(rows).select("hadm_id", name)
+    spec, model, rows = _base_model(spark, base_dir, name)
+    return models.score_base(spec, model, rows).select("hadm_id", spec.opinion)
 
 
 def lab_model_opinions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted-tree lab model probability per cohort stay."""
-    return _opinion(spark, base_dir, "op_lab")
+    return _opinion(spark, base_dir, "lab")
 
 
 def note_model_opinions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Note model probability per cohort stay."""
-    return _opinion(spark, base_dir, "op_note")
+    return _opinion(spark, base_dir, "note")
 
 
 def drug_model_opinions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Medication model probability per cohort stay."""
-    return _opinion(spark, base_dir, "op_pharm")
+    return _opinion(spark, base_dir, "pharm")
 
 
 def history_model_opinions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Diagnosis-history model probability per cohort stay."""
-    return _opinion(spark, base_dir, "op_hist")
+    return _opinion(spark, base_dir, "hist")
 
 
 def drug_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the medication logistic model."""
-    ens, _ = trained_ensemble(spark, base_dir)
-    return models.logistic_coefficients(spark, ens.models["pharm"])
+    return models.logistic_coefficients(spark, _base_model(spark, base_dir, "pharm")[1])
 
 
 def history_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the diagnosis-history logistic model."""
-    ens, _ = trained_ensemble(spark, base_dir)
-    return models.logistic_coefficients(spark, ens.models["hist"])
+    return models.logistic_coefficients(spark, _base_model(spark, base_dir, "hist")[1])
 
 
 def stacked_opinions(spark: SparkSession, base_dir: str) -> DataFrame:
