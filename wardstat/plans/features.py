@@ -121,12 +121,13 @@ def feature_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact median of every imputed numeric feature column. The joined table
-    is checkpointed first, so the two median passes read it rather than
-    joining all blocks again."""
+    """Exact median of every imputed numeric feature column. These columns are
+    checkpointed first, so the two median passes read them rather than joining
+    all blocks again; the texts are never read."""
     checkpoint_dir(spark)
-    base = feature_base(spark, base_dir).checkpoint(eager=True)
-    return profile.exact_medians(base, profile.numeric_columns(base, NOT_IMPUTED))
+    base = feature_base(spark, base_dir)
+    numeric = profile.numeric_columns(base, NOT_IMPUTED)
+    return profile.exact_medians(base.select("hadm_id", *numeric).checkpoint(eager=True), numeric)
 
 
 def approx_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
