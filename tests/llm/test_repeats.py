@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wardstat.llm import repeats
@@ -56,6 +57,33 @@ def test_index_matches_plain_search():
         at += len(t) + 1
 
 
+def test_line_shared_by_very_many_texts(documents):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line, near = text(130), [text(20) for _ in range(40)]
+    rows = [(i, text(15) + rng.choice(near) + line + rng.choice(near) + text(15)) for i in range(12_000)]
+    out = repeats.without_repeats(documents(rows)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out} == plain(rows)
+
+
+def test_no_index_outgrows_its_limit(monkeypatch):
+    sizes = []
+
+    class Measured(repeats.RunLengthIndex):
+        def __init__(self, texts):
+            sizes.append(sum(map(len, texts)))
+            super().__init__(texts)
+
+    monkeypatch.setattr(repeats, "RunLengthIndex", Measured)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 10_000)
+    keys = np.sort(np.r_[np.arange(300) // 2, np.full(1000, 70), [150]])
+    rows = pd.DataFrame({"key": keys, "id": np.arange(len(keys)), "start": 0,
+                         "bytes": [b"%030d" % (i % 7) + b"-" * 100 for i in range(len(keys))]})
+    out = pd.concat(repeats._matched(rows[i:i + 50] for i in range(0, len(rows), 50)))
+    assert max(sizes) < 20_000
+    assert (out["bytes"].notna() == (out["key"] == 70)).all() and (out["key"] == 70).sum() == 1002
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a" * 300), (None, "b" * 50), (3, "b" * 120), (3, "b" * 120)]])
 def test_rows_without_a_place_stay(documents, rows):
     out = repeats.without_repeats(documents(rows)).collect()

@@ -7,7 +7,9 @@ or repeat as a whole, which a digest shows. What is left goes into indexes: the
 Burrows-Wheeler transform of the stretches, reduced to its runs. At the run ends
 it is known which suffix comes before and how much both share; streaming over
 the text, these samples give the longest match at every position, and matches of
-full length are marked.
+full length are marked. Where very many different stretches share the same bytes,
+as around a common footer, they would not fit one index; there each window is
+compared by its digest.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ _GRAMS = MATCH_BYTES - GRAM + 1
 _HALF = _GRAMS // 2
 _BLOCK = 1 << 22
 INDEX_BYTES = 1 << 20
+_FOUND = ["id", "start", "windows", "key", "bytes"]
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -188,11 +191,12 @@ class RunLengthIndex:
 
 
 def _matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows that repeat an earlier one; rows come sorted by key."""
+    """Windows that repeat an earlier one; rows come sorted by key. Rows of a key
+    with more bytes than one index takes are passed on with their bytes."""
     def matches(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[rows.duplicated("key", keep=False)].sort_values(["id", "start"], kind="stable")
         if not len(rows):
-            return pd.DataFrame({"id": rows["id"], "start": rows["start"], "windows": rows["start"]})
+            return rows.assign(windows=0)[_FOUND]
         texts = rows["bytes"].tolist()
         hit = np.r_[RunLengthIndex(texts).repeated(), False]
         edge = np.flatnonzero(np.diff(np.r_[False, hit].astype(np.int8)))
@@ -200,24 +204,55 @@ def _matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         offsets = np.r_[0, np.cumsum([len(t) + 1 for t in texts])]
         row = np.searchsorted(offsets, begin, "right") - 1
         return pd.DataFrame({"id": rows["id"].to_numpy()[row],
-                             "start": rows["start"].to_numpy()[row] + begin - offsets[row], "windows": end - begin})
+                             "start": rows["start"].to_numpy()[row] + begin - offsets[row], "windows": end - begin,
+                             "key": rows["key"].to_numpy()[row], "bytes": None})
 
-    held, size = [], 0
+    held, size, crowded = [], 0, None
     for batch in batches:
+        if crowded is not None:
+            more = batch["key"] == crowded
+            yield batch[more].assign(windows=0)[_FOUND]
+            batch = batch[~more]
         if not len(batch):
             continue
         held.append(batch)
         size += int(batch["bytes"].map(len).sum())
         if size >= INDEX_BYTES:
             rows = pd.concat(held)
-            going_on = rows["key"] == rows["key"].iloc[-1]
+            last = rows["key"].iloc[-1]
+            going_on = rows["key"] == last
             yield matches(rows[~going_on])
             held = [rows[going_on]]
             size = int(held[0]["bytes"].map(len).sum())
+            if size >= INDEX_BYTES:
+                yield held[0].assign(windows=0)[_FOUND]
+                held, size, crowded = [], 0, last
     if held:
         yield matches(pd.concat(held))
 
 
+def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every window of the given stretches with a digest of its bytes."""
+    for batch in batches:
+        windows = batch["bytes"].map(len).to_numpy(np.int64) - MATCH_BYTES + 1
+        digests = [xxhash.xxh3_64_intdigest(raw[s:s + MATCH_BYTES])
+                   for raw, n in zip(batch["bytes"], windows.tolist(), strict=True) for s in range(n)]
+        moved = np.arange(len(digests)) - np.repeat(np.cumsum(windows) - windows, windows)
+        yield pd.DataFrame({"key": batch["key"].repeat(windows).array, "digest": np.array(digests, np.uint64).view(np.int64),
+                            "id": batch["id"].repeat(windows).array,
+                            "start": batch["start"].to_numpy().repeat(windows) + moved})
+
+
+def _repeated_windows(crowded: DataFrame, id_type: str) -> DataFrame:
+    """Windows of the stretches under crowded keys that repeat an earlier one:
+    all but the first of each content."""
+    windows = crowded.mapInPandas(_single_windows, f"key long, digest long, id {id_type}, start int")
+    place = F.struct("id", "start")
+    first = windows.groupBy("key", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return windows.join(first, ["key", "digest"]).filter(place != F.col("first")).select(
+        "id", "start", F.lit(1).alias("windows"))
+
+
 def _kept(text: str | None, marks: list | None) -> tuple[bytes, int, int]:
     """What is left of a text, and the number of bytes and runs removed."""
     raw = _bytes(text)
@@ -262,12 +297,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .filter("repeats or varied").select("id", "start", "windows", "behind", "repeats"))
     mark = F.struct("start", "windows", "behind")
     undecided = marks.filter("not repeats").groupBy("id").agg(F.collect_list(mark).alias("open"))
-    partly = (
+    found = written(
         placed.join(undecided, "id")
         .mapInPandas(_open_halves, f"key long, id {id_type}, start int, bytes binary")
         .repartition("key").sortWithinPartitions("key")
-        .mapInPandas(_matched, f"id {id_type}, start int, windows int")
+        .mapInPandas(_matched, f"id {id_type}, start int, windows int, key long, bytes binary")
     )
+    partly = found.filter("bytes is null").select("id", "start", "windows").unionByName(
+        _repeated_windows(found.filter("bytes is not null"), id_type))
     removed = marks.filter("repeats").select("id", "start", F.col("windows").cast("int")).unionByName(partly)
     by_doc = removed.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("marks"))
 
