@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from wardstat.llm import repeats
 
@@ -84,8 +83,21 @@ def test_no_index_outgrows_its_limit(monkeypatch):
     assert (out["bytes"].notna() == (out["key"] == 70)).all() and (out["key"] == 70).sum() == 1002
 
 
-@pytest.mark.parametrize("rows", [[], [(None, "a" * 300), (None, "b" * 50), (3, "b" * 120), (3, "b" * 120)]])
-def test_rows_without_a_place_stay(documents, rows):
+def test_shared_and_missing_identifiers(documents):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passages = [text(n) for n in (104, 130, 300)]
+    rows = [(None, "a" * 300), (None, "b" * 50), (3, "b" * 120), (3, "b" * 120), (3, None)]
+    for i in range(60):
+        body = "".join(text(rng.randint(5, 90)) + rng.choice(passages) for _ in range(3))
+        rows += [(rng.choice([None, 1, 2, i]), body)] * rng.randint(1, 2)
     out = repeats.without_repeats(documents(rows)).collect()
-    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in out) == sorted(
-        (i or 0, len(t), len(t) - 1 if len(t) > 100 else 0) for i, t in rows)
+    in_turn = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
+    want = plain([(place, body) for place, (_, body) in enumerate(in_turn)])
+    by_content = lambda found: sorted(found, key=repr)
+    assert by_content((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out) == by_content(
+        (i, *want[place]) for place, (i, _) in enumerate(in_turn))
+
+
+def test_no_texts(documents):
+    assert repeats.without_repeats(documents([])).collect() == []

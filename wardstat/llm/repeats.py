@@ -271,23 +271,24 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Texts without the bytes that repeat earlier text.
 
     A byte goes when a string of 100 bytes covers it that also starts earlier:
-    in a text with a smaller identifier, or before it in the same text. Matches
-    are judged on the texts as given and never cross them. Null counts as empty.
-    Texts without an identifier, or whose identifier another row has too, have no
-    place in the order and are only compared with themselves. Other columns are
-    ignored.
+    in a text with a smaller identifier, or before it in the same text. Texts with
+    equal identifiers follow each other in the order of their content, and those
+    without one come last. Matches are judged on the texts as given and never cross
+    them. Null counts as empty. Other columns are ignored.
 
     Returns one row per input row: ``<id_col>, n_bytes, n_removed, n_spans``
     (runs of removed bytes) and ``kept`` (the remaining bytes).
     """
     prepare_workers(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    shared = written(rows.groupBy("id").count().filter("count > 1 and id is not null").select("id"))
-    placed = rows.filter("id is not null")
-    if not shared.isEmpty():
-        placed = placed.join(shared, "id", "left_anti")
-    id_type = rows.schema["id"].dataType.simpleString()
-    filed = placed.mapInPandas(
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
+    if rows.groupBy("doc").count().filter("count > 1 or doc is null").isEmpty():
+        placed = rows.withColumn("id", F.col("doc"))
+    else:
+        in_turn = rows.orderBy(F.col("doc").asc_nulls_last(), "body")
+        placed = written(in_turn.withColumn("id", F.monotonically_increasing_id()))
+    texts = placed.select("id", "body")
+    doc_type, id_type = (placed.schema[c].dataType.simpleString() for c in ("doc", "id"))
+    filed = texts.mapInPandas(
         _filed, f"anchor long, digest long, start int, windows short, behind short, id {id_type}")
     in_order = Window.partitionBy("anchor").orderBy("digest", "id", "start")
     content = Window.partitionBy("anchor")
@@ -298,7 +299,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mark = F.struct("start", "windows", "behind")
     undecided = marks.filter("not repeats").groupBy("id").agg(F.collect_list(mark).alias("open"))
     found = written(
-        placed.join(undecided, "id")
+        texts.join(undecided, "id")
         .mapInPandas(_open_halves, f"key long, id {id_type}, start int, bytes binary")
         .repartition("key").sortWithinPartitions("key")
         .mapInPandas(_matched, f"id {id_type}, start int, windows int, key long, bytes binary")
@@ -312,11 +313,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             parts = [_kept(t, m) for t, m in zip(batch["body"], batch["marks"], strict=True)]
             kept, gone, spans = zip(*parts, strict=True) if parts else ((), (), ())
-            yield pd.DataFrame({id_col: batch["id"], "n_bytes": [len(k) + g for k, g in zip(kept, gone, strict=True)],
+            yield pd.DataFrame({id_col: batch["doc"], "n_bytes": [len(k) + g for k, g in zip(kept, gone, strict=True)],
                                 "n_removed": gone, "n_spans": spans, "kept": kept})
 
-    return rows.join(by_doc, "id", "left").mapInPandas(
-        cut, f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return placed.join(by_doc, "id", "left").select("doc", "body", "marks").mapInPandas(
+        cut, f"`{id_col}` {doc_type}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
