@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardstat.config import CONTEXT_COLUMNS
 from wardstat.operators import evaluation as ev
-from wardstat.operators.models import fit_penalised_logistic
+from wardstat.operators.models import OPINIONS, fit_penalised_logistic, fit_stacker
 from wardstat.operators.transformers import HashedText
 from wardstat.plans import training
 from wardstat.plans.training import ReadmissionEnsemble, data_digest
@@ -51,6 +51,15 @@ def test_logistic_optimum_is_exact(spark, penalise_intercept):
     assert np.allclose(got, expected, atol=1e-5), (got, expected)
 
 
+def test_stacker_fits_all_rounds(spark):
+    """Opinions that say nothing about the label improve no round, and still none is left out."""
+    noise = lambda salt: F.abs(F.xxhash64("hadm_id", F.lit(salt))) % 1000 / 1000.0
+    stacked = spark.range(400).withColumnRenamed("id", "hadm_id").select(
+        "hadm_id", (noise("label") < 0.3).cast("int").alias("readmitted_30d"),
+        *[noise(c).alias(c) for c in (*OPINIONS, *CONTEXT_COLUMNS)])
+    assert fit_stacker(stacked, params={"maxIter": 12}).stages[-1].getNumTrees == 12
+
+
 def planted_rows(spark, n: int = 2000):
     """Made-up stays for the test: four hashed bits, each set in about a
     tenth of rows, raise creatinine, add warfarin, add a heart-failure code

@@ -109,7 +109,7 @@ LAB_MODEL = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "maxBins": 255,
              "minInstancesPerNode": 20, "subsamplingRate": 0.7, "seed": 42}
 STACKER = {"maxIter": 300, "stepSize": 0.02, "maxDepth": 5, "seed": 42}
 
-# Boosting stops before its last round once a validation share of the training
+# The lab model stops before its last round once a validation share of the training
 # rows improves by less than the tolerance.
 VALIDATION_SHARE = 0.2
 VALIDATION_TOLERANCE = 0.001

@@ -182,10 +182,13 @@ def logistic_coefficients(spark: SparkSession, model: PipelineModel, context: Se
 
 def fit_stacker(stacked: DataFrame, label: str = LABEL, params: dict | None = None,
                 context: Sequence[str] = CONTEXT_COLUMNS) -> PipelineModel:
-    """Boosted trees on the four opinions and the unscaled context."""
+    """Boosted trees on the four opinions and the unscaled context. All rows train
+    in every round: at its small learning rate single rounds gain too little to
+    tell when to stop."""
     assembler = VectorAssembler(inputCols=[*OPINIONS, *context], outputCol=FEATURES)
     prepared = assembler.transform(stacked)
-    return PipelineModel([assembler, fit_boosted(prepared, label, {**STACKER, **(params or {})})])
+    boosted = GBTClassifier(featuresCol=FEATURES, labelCol=label, **{**STACKER, **(params or {})})
+    return PipelineModel([assembler, boosted.fit(prepared)])
 
 
 def score_stacker(model: PipelineModel, stacked: DataFrame) -> DataFrame:
