@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardstat.llm.quality import CHUNK, SAMPLE_CHUNKS, WIDTH, ByteNetwork, _chunks, fit_quality, held_out
+from wardstat.llm.quality import CHUNK, WIDTH, ByteNetwork, _chunks, fit_quality, held_out
 from wardstat.llm.toxicity import CATEGORY_WORDS, _IN_WORD, _BLOCK, fit_toxicity, toxicity, word_starts
 
 LABELS = "doc_id long, quality int, toxic int, text string"
@@ -51,7 +51,20 @@ def test_chunks_cover_every_filter_position():
         windows = [c[k:k + WIDTH].tobytes() for c, n in zip(chunks, sizes, strict=True) for k in range(int(n))]
         raw = text.encode() + bytes(WIDTH)
         assert windows == [raw[i:i + WIDTH] for i in range(size + 1)]
-    assert len(_chunks("x" * 100_000, SAMPLE_CHUNKS)[0]) == SAMPLE_CHUNKS
+
+
+def test_quality_learns_from_every_part_of_a_text(spark, documents):
+    """The made-up junk stands only in the second of nine chunks."""
+    rng = random.Random(4)
+    docs, labels = [], []
+    for i in range(400):
+        text = "".join(rng.choices("abcdefgh ", k=9 * CHUNK - WIDTH))
+        if i % 2:
+            text = text[:CHUNK + 100] + "#" * 200 + text[CHUNK + 300:]
+        docs.append((i, text))
+        labels.append((i, int(i % 2 == 0), 0, ""))
+    network = fit_quality(documents(docs), spark.createDataFrame(labels, LABELS))
+    assert np.mean((network.scores(t for _, t in docs) >= 0.5) == [i % 2 == 0 for i, _ in docs]) > 0.95
 
 
 def test_pooling_matches_plain_convolution():

@@ -23,15 +23,13 @@ WIDTH = 5
 FILTERS = 24
 HIDDEN = 16
 SAMPLE_ROWS = 4000
-SAMPLE_CHUNKS = 4
 EPOCHS = 12
 ACCEPTED = 0.3
 _ROWS = 32
 
 
-def _chunks(text: str | None, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping chunks of a text's bytes and how many filter positions each
-    has; with ``most``, that many spread over the text (for training)."""
+def _chunks(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping chunks of a text's bytes and how many filter positions each has."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace") + bytes(WIDTH), np.uint8)
     positions = len(raw) - WIDTH + 1
     n = -(-positions // CHUNK)
@@ -40,9 +38,6 @@ def _chunks(text: str | None, most: int | None = None) -> tuple[np.ndarray, np.n
     rows = np.lib.stride_tricks.sliding_window_view(padded, CHUNK + WIDTH - 1)[::CHUNK]
     sizes = np.full(n, CHUNK, np.float32)
     sizes[-1] = positions - (n - 1) * CHUNK
-    if most and n > most:
-        keep = np.linspace(0, n - 1, most).astype(int)
-        return rows[keep], sizes[keep]
     return rows, sizes
 
 
@@ -175,16 +170,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_cols: list[str], r
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNetwork:
-    """A network fitted on at most ``sample_rows`` labelled documents, of which
-    at most ``SAMPLE_CHUNKS`` chunks each, spread over the text, reach the
-    driver. Labels come from ``labels.quality`` and join on ``doc_id``; null
+    """A network fitted on the whole texts of at most ``sample_rows`` labelled
+    documents, which reach the driver. Labels come from ``labels.quality`` and join on ``doc_id``; null
     labels are left out. Without labels of both kinds every text gets one score:
     near 1, or near 0 when all labels are 0."""
     prepare_workers(docs.sparkSession)
 
     def chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [_chunks(t, SAMPLE_CHUNKS) for t in batch["text"]]
+            parts = [_chunks(t) for t in batch["text"]]
             yield pd.DataFrame({"quality": batch["quality"], "chunks": [c.tobytes() for c, _ in parts],
                                 "sizes": [s.tobytes() for _, s in parts]})
 
