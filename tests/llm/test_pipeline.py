@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline as pipeline
+from wardstat.llm.tables import written
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary")
@@ -34,7 +35,7 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     now, kept = spark.read.parquet(f"{base}/documents.parquet"), {}
     columns = now.columns
     for name, stage in pipeline.STAGES[:-1]:
-        now = pipeline.written(stage(spark, now, base))
+        now = written(stage(spark, now, base))
         assert now.columns == columns
         kept[name] = [r.doc_id for r in now.collect()]
     good, exact, near, last = kept.values()

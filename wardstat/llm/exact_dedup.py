@@ -118,6 +118,34 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         leads.alias("kept"), "text_sha256")
 
 
+def first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns.
+
+    Whole rows go through the content sort once, and each range gives its first copies
+    out. Only a text at a splitter can lie in several ranges; its smallest
+    identifier is found beforehand, one row for each splitter.
+    """
+    spark = docs.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splitters = _splitters(docs, text_col, id_col, ranges)
+    schema = "struct<head:string,digest:bigint,no_id:boolean,id_digest:bigint>"
+    body = normalised(F.col(f"row.{text_col}"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row")).withColumn(
+        "p", _position(body, F.col(f"row.{id_col}")))
+    cuts = F.broadcast(spark.createDataFrame(sorted({(s["head"], s["digest"]) for s in splitters}), "head string, digest bigint"))
+    cut_texts = F.broadcast(rows.join(cuts, (F.col("p.head") == cuts["head"]) & (F.col("p.digest") == cuts["digest"])).groupBy(
+        "head", "digest", F.sha2(body, 256).alias("sha256")).agg(F.min(f"row.{id_col}").alias("least")))
+    placed = rows.select("row", F.col("p.head").alias("head"), F.col("p.digest").alias("digest"),
+                         _range_of(F.col("p"), splitters, schema).cast("int").alias("part")).repartitionById(ranges, F.col("part"))
+    in_order = Window.partitionBy("part").orderBy("head", "digest", "body", F.col(f"row.{id_col}").asc_nulls_last())
+    firsts = placed.withColumn("body", body).withColumn("before", F.lag("body").over(in_order)).filter(
+        ~F.col("body").eqNullSafe(F.col("before")))
+    same = ((firsts["head"] == cut_texts["head"]) & (firsts["digest"] == cut_texts["digest"])
+            & (F.sha2(firsts["body"], 256) == cut_texts["sha256"]))
+    return firsts.join(cut_texts, same, "left").filter(
+        F.col("sha256").isNull() | F.col(f"row.{id_col}").eqNullSafe(F.col("least"))).select("row.*")
+
+
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_duplicates(read_table(spark, base_dir, "documents"))

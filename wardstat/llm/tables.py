@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from wardstat.session import shared_dir, ship_package
 BATCH_BYTES_CONF, DEFAULT_BATCH_BYTES, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
 
 _WRITTEN: list[tuple[SparkSession, str]] = []
+_RELEASED: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("tables to release", default=None)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,20 +35,39 @@ def written(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then neither recompute it nor depend on the executors that
-    made it. The files go when the application ends.
+    made it. The files go when the application ends, or with :func:`result_of`.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/wardstat-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     _WRITTEN.append((spark, path))
+    if (released := _RELEASED.get()) is not None:
+        released.append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
-@atexit.register
-def _remove_written() -> None:
-    for spark, path in _WRITTEN:
+def result_of(step: Callable[[], DataFrame]) -> DataFrame:
+    """The written result of ``step``, without the tables that it wrote on its way."""
+    token = _RELEASED.set([])
+    try:
+        df = step()
+        passed = list(_RELEASED.get())
+        result = written(df)
+    finally:
+        _RELEASED.reset(token)
+    _remove(passed)
+    return result
+
+
+def _remove(tables: list[tuple[SparkSession, str]]) -> None:
+    for spark, path in tables:
         context = spark.sparkContext
         if context._jsc is None:
             continue
         target = context._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _remove_written() -> None:
+    _remove(_WRITTEN)
