@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.bpe import RANK_FILE, ByteBpe
 from wardstat.llm.decontamination import contained_items
-from wardstat.llm.exact_dedup import exact_duplicates, normalised
+from wardstat.llm.exact_dedup import first_copies
 from wardstat.llm.quality import ACCEPTED, fit_quality
 from wardstat.llm.simhash import near_duplicates
-from wardstat.llm.tables import read_table, written
+from wardstat.llm.tables import read_table, result_of, written
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -35,16 +35,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each text. A row without ``doc_id`` goes when another row
     has its text; of rows equal in ``doc_id`` and text one stays."""
-    copies = exact_duplicates(docs)
-    other = written(copies.filter(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
-        F.col("doc_id").alias("other_id"), F.col("text_sha256").alias("other_text")))
-    digest: Column = F.sha2(normalised(docs["text"]), 256)
-    kept = docs.join(other, docs["doc_id"].eqNullSafe(other["other_id"]) & (digest == other["other_text"]), "left_anti")
-    repeated = copies.filter("not kept").filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    if repeated.isEmpty():
-        return kept
-    return kept.withColumn("normalised text", normalised(F.col("text"))).dropDuplicates(
-        ["doc_id", "normalised text"]).drop("normalised text")
+    return first_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -85,5 +76,5 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the table ``documents`` in ``base_dir``."""
     docs = read_table(spark, base_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, base_dir))
+        docs = result_of(lambda stage=stage, docs=docs: stage(spark, docs, base_dir))
     return STAGES[-1][1](spark, docs, base_dir)
