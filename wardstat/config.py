@@ -109,10 +109,10 @@ LAB_MODEL = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "maxBins": 255,
              "minInstancesPerNode": 20, "subsamplingRate": 0.7, "seed": 42}
 STACKER = {"maxIter": 300, "stepSize": 0.02, "maxDepth": 5, "seed": 42}
 
-# The lab model stops before its last round once a validation share of the training
-# rows improves by less than the tolerance.
+# The lab model has as many rounds as serve a validation share of the training rows
+# best; the search ends when so many further rounds brought nothing better.
 VALIDATION_SHARE = 0.2
-VALIDATION_TOLERANCE = 0.001
+BOOSTING_PATIENCE = 25
 
 # Logistic models: iteration limits of the note model and the text models.
 NOTE_MODEL_MAX_ITER = 2000

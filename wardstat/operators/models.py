@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardstat.config import (
+    BOOSTING_PATIENCE,
     CONTEXT_COLUMNS,
     DRUG_VOCAB_SIZE,
     HISTORY_VOCAB_SIZE,
@@ -39,7 +40,6 @@ from wardstat.config import (
     STACKER,
     TEXT_MODEL_MAX_ITER,
     VALIDATION_SHARE,
-    VALIDATION_TOLERANCE,
 )
 from wardstat.operators.transformers import (
     english_stop_words,
@@ -53,7 +53,6 @@ SCALED = "z_"
 WEIGHT = "_weight"
 FEATURES = "features"
 CONSTANT = "_one"
-VALIDATES = "_validates"
 OPINIONS = ("op_lab", "op_note", "op_pharm", "op_hist")
 
 
@@ -127,12 +126,34 @@ def history_spec(text_col: str = "diagnosis_list_text") -> BaseSpec:
     return BaseSpec("hist", "op_hist", "text", text_col=text_col, vocab_size=HISTORY_VOCAB_SIZE)
 
 
+def _boosted(label: str, params: dict) -> GBTClassifier:
+    return GBTClassifier(featuresCol=FEATURES, labelCol=label, **params)
+
+
+def boosting_rounds(learning: DataFrame, validation: DataFrame, label: str, params: dict,
+                    patience: int = BOOSTING_PATIENCE) -> int:
+    """The number of rounds, up to ``maxIter``, after which trees fitted on
+    ``learning`` have their lowest loss on ``validation``. Longer and longer fits are
+    tried until ``patience`` rounds in a row brought nothing better. Without
+    validation rows it is ``maxIter``."""
+    most = params["maxIter"]
+    if validation.isEmpty() or learning.isEmpty():
+        return most
+    rounds = min(most, 2 * patience)
+    while True:
+        losses = _boosted(label, {**params, "maxIter": rounds}).fit(learning).evaluateEachIteration(validation)
+        best = min(range(len(losses)), key=losses.__getitem__) + 1
+        if rounds == most or best + patience <= rounds:
+            return best
+        rounds = min(most, 2 * rounds)
+
+
 def fit_boosted(prepared: DataFrame, label: str, params: dict) -> GBTClassificationModel:
-    """Boosted trees that stop early: rows chosen by a hash of ``hadm_id``
-    validate each round instead of training it."""
+    """Boosted trees on all rows. The number of rounds comes from a first fit that
+    leaves out rows chosen by a hash of ``hadm_id`` and is measured on them."""
     held = F.pmod(F.xxhash64("hadm_id"), F.lit(1000)) < int(1000 * VALIDATION_SHARE)
-    return GBTClassifier(featuresCol=FEATURES, labelCol=label, validationIndicatorCol=VALIDATES,
-                         validationTol=VALIDATION_TOLERANCE, **params).fit(prepared.withColumn(VALIDATES, held))
+    rounds = boosting_rounds(prepared.filter(~held), prepared.filter(held), label, params)
+    return _boosted(label, {**params, "maxIter": rounds}).fit(prepared)
 
 
 def fit_base(spec: BaseSpec, train: DataFrame, label: str = LABEL, lab_params: dict | None = None) -> PipelineModel:
@@ -187,8 +208,7 @@ def fit_stacker(stacked: DataFrame, label: str = LABEL, params: dict | None = No
     tell when to stop."""
     assembler = VectorAssembler(inputCols=[*OPINIONS, *context], outputCol=FEATURES)
     prepared = assembler.transform(stacked)
-    boosted = GBTClassifier(featuresCol=FEATURES, labelCol=label, **{**STACKER, **(params or {})})
-    return PipelineModel([assembler, boosted.fit(prepared)])
+    return PipelineModel([assembler, _boosted(label, {**STACKER, **(params or {})}).fit(prepared)])
 
 
 def score_stacker(model: PipelineModel, stacked: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wardstat.config import TOKEN_PATTERN
 from wardstat.functions.text import tokens
+from wardstat.operators.profile import exact_medians, impute, medians_map
 
 
 def english_stop_words() -> list[str]:
@@ -80,6 +81,39 @@ class PopulationScalerModel(Model, _ScalerParams, DefaultParamsReadable, Default
         })
 
 
+# --- imputation --------------------------------------------------------------
+
+class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the exact median of each input column. Rows are told apart by
+    ``hadm_id``."""
+
+    @keyword_only
+    def __init__(self, *, inputCols: Sequence[str] | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "MedianImputerModel":
+        cols = self.getInputCols()
+        medians = medians_map(exact_medians(dataset, cols)) if cols else {}
+        return MedianImputerModel(inputCols=cols, medians=[math.nan if medians[c] is None else medians[c] for c in cols])
+
+
+class MedianImputerModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces nulls by the learned medians and makes the columns doubles; a
+    column that had no values when it was learned stays null."""
+
+    medians = Param(Params._dummy(), "medians", "learned medians (NaN without values)", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, medians=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        learned = zip(self.getInputCols(), self.getOrDefault(self.medians), strict=True)
+        return impute(dataset, {c: None if math.isnan(m) else m for c, m in learned})
+
+
 # --- TF-IDF ----------------------------------------------------------------
 
 class _TfidfParams(HasInputCol, HasOutputCol):

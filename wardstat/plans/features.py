@@ -4,8 +4,8 @@ CSV export.
 
 Plan shape: every block is aggregated to one row per stay before it is
 joined, so the joins are one-to-one on hadm_id and AQE can broadcast the
-small ones from measured sizes. The joined table is checkpointed once, and
-the medians and the imputed output both read that checkpoint.
+small ones from measured sizes. The joined table is written once, and the
+medians and the imputed output both read what they need of it.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from wardstat.functions.columns import contains_flag, count_items, interaction
 from wardstat.operators import lists, notes, profile
 from wardstat.operators import measurements as meas
 from wardstat.operators.cohort import episode_order, latest_service
+from wardstat.operators.transformers import MedianImputer, MedianImputerModel
 from wardstat.plans.cohort import COHORT_COLUMNS, cohort_frame
 from wardstat.plans.common import output_path, sources
 from wardstat.plans.text import TEXT_COLUMNS, fill_texts
 from wardstat.session import checkpoint_dir
-from wardstat.sources.sinks import export_csv, write_table
+from wardstat.sources.sinks import export_csv, read_export, write_table
 from wardstat.sources.tables import cast_by_name
 
 VITAL_COLUMNS = tuple(meas.wide_columns(VITAL_CONCEPTS))
@@ -64,39 +65,48 @@ def feature_base(spark: SparkSession, base_dir: str, extra_columns=()) -> DataFr
     return join_blocks(cohort_frame(spark, base_dir, extra_columns), feature_blocks(spark, base_dir))
 
 
-def feature_table(spark: SparkSession, base_dir: str, extra_columns=None) -> DataFrame:
-    """The labelled feature table: joined, texts filled with the placeholder,
-    numeric columns median-imputed (identifiers, label, flag and visit count
-    excepted). ``extra_columns=None`` passes every admission column through.
-    """
-    base = feature_base(spark, base_dir, extra_columns)
-    checkpoint_dir(spark)
-    base = base.checkpoint(eager=True)
+def unfilled_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature column of every cohort stay before medians fill the numeric
+    ones; missing texts have the placeholder. All admission columns pass through."""
+    base = feature_base(spark, base_dir, None)
     filled = base.withColumns({c: F.coalesce(F.col(c), F.lit(MISSING_TEXT)) for c in TEXT_COLUMNS})
-    numeric = profile.numeric_columns(filled, NOT_IMPUTED)
-    medians = profile.medians_map(profile.exact_medians(filled, numeric))
     ordered = [c for c in base.columns if c not in TEXT_COLUMNS + MEASUREMENT_COLUMNS]
-    ordered = ["subject_id", *[c for c in ordered if c != "subject_id"]]
-    return profile.impute(filled, {c: medians[c] for c in numeric}).select(
-        *ordered, *TEXT_COLUMNS, *MEASUREMENT_COLUMNS)
+    return filled.select("subject_id", *[c for c in ordered if c != "subject_id"], *TEXT_COLUMNS, *MEASUREMENT_COLUMNS)
+
+
+def fit_imputer(features: DataFrame) -> MedianImputerModel:
+    """Medians of all numeric feature columns but identifiers, label, flag and
+    visit count."""
+    return MedianImputer(inputCols=profile.numeric_columns(features, NOT_IMPUTED)).fit(features)
 
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extract the feature table, write it as Parquet (replacing earlier
-    output) and return the written table."""
-    path = output_path(spark, base_dir, "features")
-    write_table(feature_table(spark, base_dir), path)
+    """Extract the labelled feature table, write it as Parquet (replacing earlier
+    output) and return the written table. The joined columns are written first, so
+    that the passes for the medians read only the numeric ones; the medians are
+    saved beside the table (see :func:`feature_imputer`)."""
+    joined, path = output_path(spark, base_dir, "features_joined"), output_path(spark, base_dir, "features")
+    write_table(unfilled_features(spark, base_dir), joined)
+    features = spark.read.parquet(joined)
+    imputer = fit_imputer(features)
+    imputer.write().overwrite().save(output_path(spark, base_dir, "features_medians"))
+    write_table(imputer.transform(features), path)
     return spark.read.parquet(path)
 
 
+def feature_imputer(spark: SparkSession, base_dir: str) -> MedianImputerModel:
+    """The medians that filled the feature table of ``base_dir`` when it was
+    last built."""
+    return MedianImputerModel.load(output_path(spark, base_dir, "features_medians"))
+
+
 def feature_table_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the feature table as a headed, quoted CSV export ordered by
     patient and admission time, then read it back by header name."""
     table = build_feature_table(spark, base_dir)
     path = output_path(spark, base_dir, "features_csv")
     export_csv(table, path, order_by=episode_order())
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    return cast_by_name(raw, table.schema, null_tokens=())
+    return cast_by_name(read_export(spark, path), table.schema, null_tokens=())
 
 
 def feature_join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

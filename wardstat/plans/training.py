@@ -15,8 +15,9 @@ import json
 import logging
 import math
 import os
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, UserDefinedType
 
 from wardstat.config import (
+    BOOSTING_PATIENCE,
     CONTEXT_COLUMNS,
     DRUG_VOCAB_SIZE,
     HISTORY_VOCAB_SIZE,
@@ -40,7 +42,6 @@ from wardstat.config import (
     TEST_FRACTION,
     TEXT_MODEL_MAX_ITER,
     VALIDATION_SHARE,
-    VALIDATION_TOLERANCE,
 )
 from wardstat.functions.text import hybrid_text
 from wardstat.operators import evaluation as ev
@@ -51,15 +52,23 @@ from wardstat.operators.ordering import with_position
 from wardstat.operators.transformers import (
     english_stop_words,
     HashedText,
+    MedianImputerModel,
     PopulationScaler,
     TfidfVectorizer,
     balanced_weights,
 )
 from wardstat.plans.cohort import cohort_frame
 from wardstat.plans.common import output_path
-from wardstat.plans.features import build_feature_table, context_columns, context_frame
+from wardstat.plans.features import (
+    build_feature_table,
+    context_columns,
+    context_frame,
+    feature_imputer,
+    unfilled_features,
+)
 from wardstat.plans.text import tagged_frame
 from wardstat.session import checkpoint_dir
+from wardstat.sources.sinks import write_table
 
 # What turns note texts into vectors; it is part of what a saved model was fitted on.
 DEFAULT_ENCODER = "hashed-pairs-256"
@@ -135,34 +144,44 @@ def history_column(table: DataFrame) -> str:
     return "full_history_text" if "full_history_text" in table.columns else "diagnosis_list_text"
 
 
+class ModelInputs(NamedTuple):
+    """What the models read: the rows, the names of the lab columns and of the
+    history text, and the medians that filled the rows."""
+
+    rows: DataFrame
+    lab_columns: list[str]
+    history_text: str
+    imputer: MedianImputerModel
+
+
 # Checkpointed model inputs of this application, by (application, input folder).
-_INPUTS: dict[tuple[str, str], tuple[DataFrame, list[str], str]] = {}
+_INPUTS: dict[tuple[str, str], ModelInputs] = {}
 
 
-def model_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str], str]:
+def model_inputs(spark: SparkSession, base_dir: str) -> ModelInputs:
     """Every cohort stay with what the four models read, computed once per
     application and input folder and kept as a reliable checkpoint in the
     shared folder: context, lab columns, texts, risk-tagged note text and its
     embedding, label and split. Later model jobs of the same application read
-    that checkpoint instead of extracting again. Returns the table, the lab
-    columns and the history text column."""
+    that checkpoint instead of extracting again."""
     memo = (spark.sparkContext.applicationId, f"{base_dir} {folder_state(spark, base_dir)}")
     if memo not in _INPUTS:
-        _INPUTS[memo] = _extract_model_inputs(spark, base_dir)
+        table = build_feature_table(spark, base_dir)
+        labs, hist = lab_feature_columns(table), history_column(table)
+        rows = model_rows(table, labs, hist).join(ordered_split(table), "hadm_id")
+        checkpoint_dir(spark)
+        _INPUTS[memo] = ModelInputs(rows.checkpoint(eager=True), labs, hist, feature_imputer(spark, base_dir))
     return _INPUTS[memo]
 
 
-def _extract_model_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str], str]:
-    table = build_feature_table(spark, base_dir)
-    labs = lab_feature_columns(table)
-    hist = history_column(table)
-    keep = ["subject_id", "admittime", LABEL, "med_list_text", *sorted({hist, "diagnosis_list_text"}), *labs,
+def model_rows(features: DataFrame, lab_columns: Sequence[str], history_text: str) -> DataFrame:
+    """What the models read of each row of a filled feature table; the label
+    is kept where there is one."""
+    label = [c for c in (LABEL,) if c in features.columns]
+    keep = ["subject_id", "admittime", *label, "med_list_text", *sorted({history_text, "diagnosis_list_text"}), *lab_columns,
             hybrid_text("clinical_text", "diagnosis_list_text", "procedure_list_text").alias("hybrid_text")]
-    rows = tagged_frame(context_columns(table, None, keep), keep=True)
-    rows = rows.join(ordered_split(table), "hadm_id").fillna(0, subset=list(CONTEXT_COLUMNS))
-    rows = HashedText(inputCol="tagged_text", outputCol="embedding").transform(rows)
-    checkpoint_dir(spark)
-    return rows.checkpoint(eager=True), labs, hist
+    rows = tagged_frame(context_columns(features, None, keep), keep=True).fillna(0, subset=list(CONTEXT_COLUMNS))
+    return HashedText(inputCol="tagged_text", outputCol="embedding").transform(rows)
 
 
 def folder_state(spark: SparkSession, base_dir: str) -> int:
@@ -239,7 +258,7 @@ class ReadmissionEnsemble:
                         iterations=[NOTE_MODEL_MAX_ITER, TEXT_MODEL_MAX_ITER])
             if spec.kind == "boosted":
                 base.update(lab={**LAB_MODEL, **self.lab_params})
-            base.update(stopping=[VALIDATION_SHARE, VALIDATION_TOLERANCE])
+            base.update(stopping=[VALIDATION_SHARE, BOOSTING_PATIENCE])
         else:
             base.update(stacker={**STACKER, **self.stacker_params}, precision_floor=PRECISION_FLOOR)
         return base
@@ -264,6 +283,22 @@ class ReadmissionEnsemble:
             return None
         return (model, manifest) if manifest.get("fingerprint") == fp else None
 
+    def keep_inputs(self, imputer: MedianImputerModel) -> None:
+        """Save what scoring needs before the models: the medians of the rows
+        that they were trained on, and the names of the columns that they read."""
+        lab, hist = (next(s for s in self.specs if s.name == name) for name in ("lab", "hist"))
+        self._save("inputs", PipelineModel([imputer]), "", {"lab": list(lab.numeric_cols), "history": hist.text_col})
+
+    @classmethod
+    def saved(cls, spark: SparkSession, folder: str) -> tuple["ReadmissionEnsemble", MedianImputerModel] | None:
+        """The ensemble saved in ``folder`` with its medians, or None where no
+        training ended."""
+        try:
+            stages, names = cls(spark, folder, [], "")._read("inputs")
+        except AnalysisException:
+            return None
+        return cls(spark, folder, names["lab"], names["history"]).load(), stages.stages[0]
+
     def load(self) -> "ReadmissionEnsemble":
         """The saved models as they are, ready to score; no training rows are
         needed, and a missing model is an error."""
@@ -350,8 +385,8 @@ class ReadmissionEnsemble:
 
     def stacked(self, rows: DataFrame) -> DataFrame:
         """The stacker's input: opinions beside the unscaled context, with the
-        label and the split where ``rows`` has them."""
-        known = [c for c in (LABEL, "split") if c in rows.columns]
+        patient, the label and the split where ``rows`` has them."""
+        known = [c for c in ("subject_id", LABEL, "split") if c in rows.columns]
         return self.opinions(rows).select("hadm_id", *known, *models.OPINIONS, *CONTEXT_COLUMNS)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -366,16 +401,17 @@ def ensemble_folder(spark: SparkSession, base_dir: str) -> str:
 
 def trained_ensemble(spark: SparkSession, base_dir: str, resume: bool = True) -> tuple[ReadmissionEnsemble, DataFrame]:
     """The fitted (or reloaded) ensemble and its checkpointed inputs."""
-    rows, labs, hist = model_inputs(spark, base_dir)
-    ens = ReadmissionEnsemble(spark, ensemble_folder(spark, base_dir), labs, hist)
-    return ens.fit(rows, resume=resume), rows
+    rows, labs, hist, imputer = model_inputs(spark, base_dir)
+    ens = ReadmissionEnsemble(spark, ensemble_folder(spark, base_dir), labs, hist).fit(rows, resume=resume)
+    ens.keep_inputs(imputer)
+    return ens, rows
 
 
 # --- jobs ------------------------------------------------------------------------
 
 def note_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Embedding of each cohort stay's tagged note text, with the encoder name."""
-    rows, _, _ = model_inputs(spark, base_dir)
+    rows = model_inputs(spark, base_dir).rows
     return rows.select("hadm_id", F.lit(DEFAULT_ENCODER).alias("encoder"),
                        vector_to_array("embedding", "float32").alias("embedding"))
 
@@ -388,7 +424,7 @@ def _base_model(spark: SparkSession, base_dir: str, name: str) -> tuple[models.B
         rows = labelled_rows(spark, base_dir).fillna(0, subset=list(CONTEXT_COLUMNS)).checkpoint()
         labs, hist = [], "diagnosis_list_text"
     else:
-        rows, labs, hist = model_inputs(spark, base_dir)
+        rows, labs, hist, _ = model_inputs(spark, base_dir)
     ens = ReadmissionEnsemble(spark, ensemble_folder(spark, base_dir), labs, hist)
     spec = ens.fit_only(name, rows)
     return spec, ens.models[name], rows
@@ -463,6 +499,41 @@ def score_readmission(spark: SparkSession, base_dir: str) -> DataFrame:
     return ens.score(rows.where(F.col("split") == "test")).select("hadm_id", "probability", "prediction")
 
 
+def score_open_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the stays whose patients have not come back, with the saved ensemble.
+
+    These are the cohort's stays without a next admission. Medians, scaling and
+    vocabularies are those of the training, no label is read and nothing is fitted,
+    so a score does not depend on the rows scored with it. Training runs first only
+    if no ensemble is saved. The scores are written as a table.
+    """
+    folder = ensemble_folder(spark, base_dir)
+    found = ReadmissionEnsemble.saved(spark, folder)
+    if found is None:
+        trained_ensemble(spark, base_dir)
+        found = ReadmissionEnsemble.saved(spark, folder)
+    path = output_path(spark, base_dir, "open_admission_scores")
+    write_table(score_features(*found, unfilled_features(spark, base_dir).filter("next_admittime is null")), path)
+    return spark.read.parquet(path)
+
+
+def score_features(ens: ReadmissionEnsemble, imputer: MedianImputerModel, features: DataFrame) -> DataFrame:
+    """``subject_id, hadm_id, probability, prediction`` of unfilled feature rows."""
+    filled = imputer.transform(features.drop(LABEL))
+    rows = model_rows(filled, ens.specs[0].numeric_cols, ens.specs[3].text_col)
+    return ens.score(rows).select("subject_id", "hadm_id", "probability", "prediction")
+
+
+def holdout_quality(ens: ReadmissionEnsemble, rows: DataFrame) -> dict[str, float | None]:
+    """ROC area (None with one label only), recall, precision and F1 on the rows
+    whose split is 'test'."""
+    scored = ens.score(rows.where(F.col("split") == "test")).persist()
+    auc = ev.roc_auc(scored, LABEL, "probability").first()["auc"]
+    metrics = ev.binary_metrics(scored, LABEL, "prediction").first().asDict()
+    scored.unpersist()
+    return {"roc_auc": auc, **metrics}
+
+
 def audit(ens: ReadmissionEnsemble, rows: DataFrame) -> DataFrame:
     """Hold-out ROC area, recall, precision, F1 and opinion correlations."""
     scored = ens.score(rows.where(F.col("split") == "test")).persist()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -12,7 +12,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-#: How the export writes a null; read it back with ``nullValue`` set to it.
+#: How the export writes a null; :func:`read_export` reads it back.
 NULL_MARK = "\\N"
 
 
@@ -44,3 +44,9 @@ def export_csv(
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export as texts, with the nulls, empty texts, line breaks and quotes
+    that were written."""
+    return spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue=NULL_MARK, emptyValue="")
