@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wardstat.config import LABEL
@@ -17,7 +19,6 @@ from wardstat.plans.features import build_feature_table, feature_table_export, u
 from wardstat.plans.training import ReadmissionEnsemble
 from wardstat.plans.validation import patient_folds
 from wardstat.sources.sinks import export_csv
-from pyspark.ml.feature import VectorAssembler
 
 QUICK = {"lab_params": {"maxIter": 3}, "stacker_params": {"maxIter": 3}}
 
@@ -64,7 +65,9 @@ def test_boosting_rounds_follow_the_validation_loss(spark):
 def test_open_stays_are_scored_without_fitting(spark, base):
     rows, labs, hist, imputer = training.model_inputs(spark, base)
     folder = training.ensemble_folder(spark, base)
+    spark.range(3).observe(Observation(), F.count(F.lit(1))).count()
     ens = ReadmissionEnsemble(spark, folder, labs, hist, **QUICK).fit(rows)
+    assert 1 <= ens._read("lab")[1]["trees"] <= 3
     ens.keep_inputs(imputer)
     scored = training.score_open_admissions(spark, base)
     features = unfilled_features(spark, base).cache()

@@ -330,8 +330,12 @@ class ReadmissionEnsemble:
         fp = fingerprint(data_digest(train, read), self._config(spec.name))
         loaded = self._load(spec.name, fp) if resume else None
         if loaded is None:
-            self.models[spec.name] = models.fit_base(spec, train, lab_params=self.lab_params)
-            self._save(spec.name, self.models[spec.name], fp)
+            model = models.fit_base(spec, train, lab_params=self.lab_params)
+            trees = {"trees": model.stages[-1].getNumTrees} if spec.kind == "boosted" else {}
+            self._save(spec.name, model, fp, trees)
+            # The saved model scores from now on. A fitted one still holds the session, which tasks
+            # cannot take with them once something in it was observed.
+            self.models[spec.name] = PipelineModel.load(self._path(spec.name))
         else:
             self.models[spec.name] = loaded[0]
         self.status[spec.name] = "fitted" if loaded is None else "loaded"
