@@ -23,7 +23,8 @@ def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    """``df`` with the columns of ``totals``, which is a single row."""
+    return df.withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k").drop("_k")
 
 
 def pr_curve(df: DataFrame, label: str = "readmitted_30d", score: str = "score") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def link_stays(events: DataFrame, admissions: DataFrame, key: Column, time: Column | None = None) -> DataFrame:
-    """One row per event with the stay's key, the whole row as JSON
+    """One row per event with the stay's key, the whole row as a struct
     (``record``), the ``reason`` why it has no place (``unknown_stay`` or
     ``other_patient``, else null) and whether its time lies ``outside`` the
     stay. Comparisons with nulls never count against a row."""
@@ -18,7 +18,7 @@ def link_stays(events: DataFrame, admissions: DataFrame, key: Column, time: Colu
                               "dischtime")
     at = F.lit(None).cast("timestamp_ntz") if time is None else time
     rows = events.select(key.alias("hadm_id"), F.col("subject_id"), at.alias("at"),
-                         F.to_json(F.struct(*events.columns)).alias("record"))
+                         F.struct(*events.columns).alias("record"))
     reason = F.when(F.col("hadm_id").isNotNull() & F.col("stay").isNull(), "unknown_stay").when(
         F.col("subject_id") != F.col("patient"), "other_patient")
     outside = (F.col("at") < F.col("admittime")) | (F.col("at") > F.col("dischtime"))
@@ -31,8 +31,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def unlinked_rows(linked: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of unknown stays and other patients of all sources."""
-    return _union([rows.where("reason is not null").select(F.lit(name).alias("source"), "reason", "hadm_id", "record")
+    """The rows of unknown stays and other patients of all sources, each as JSON."""
+    record = F.to_json("record").alias("record")
+    return _union([rows.where("reason is not null").select(F.lit(name).alias("source"), "reason", "hadm_id", record)
                    for name, rows in linked.items()])
 
 
