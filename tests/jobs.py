@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from wardstat.plans import cohort, evaluation, features, measurements, reports, streams, text, training
+from wardstat.plans import cohort, evaluation, features, measurements, reports, screening, streams, text, training
 
-MODULES = (cohort, measurements, text, features, evaluation, training, streams, reports)
+MODULES = (cohort, measurements, text, features, evaluation, training, streams, reports, screening)
 
 
 def job(name: str):

@@ -99,6 +99,57 @@ def roc_auc(df: DataFrame, label: str = "readmitted_30d", score: str = "score")
     return part.select(F.try_divide(F.col("_area"), F.col("_P") * F.col("_N")).cast("double").alias("auc"))
 
 
+def roc_auc_by_group(df: DataFrame, groups: Sequence[str], label: str = "readmitted_30d", score: str = "score") -> DataFrame:
+    """Per group: rows with a score, how many of them are positive, the exact ROC
+    area (tied pairs count half) and its distance ``z`` from 0.5 in standard errors of
+    a score without any link to the label; area and ``z`` are null without pairs.
+
+    Groups may be many and uneven: all are ranked in one global order over their
+    distinct scores, and what earlier groups add to the running total is taken off.
+    """
+    counts = df.where(F.col(score).isNotNull()).groupBy(*groups, F.col(score).alias("_score")).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
+    cum = with_running_sums(counts, [*groups, F.col("_score").desc()], {"_tp": "_pos"})
+    sums = cum.groupBy(*groups).agg(
+        F.sum("_pos").alias("positives"), F.sum("_neg").alias("_N"),
+        F.sum(F.col("_neg") * (F.col("_tp") - F.col("_pos") / 2.0)).alias("_area"),
+        F.min(F.col("_tp") - F.col("_pos")).alias("_before"))
+    p, n = F.col("positives").cast("double"), F.col("_N").cast("double")
+    sums = sums.withColumn("roc_auc", F.try_divide(F.col("_area") - F.col("_before") * n, p * n))
+    error = F.sqrt(F.try_divide(p + n + 1, 12 * p * n))
+    return sums.select(*groups, (F.col("positives") + F.col("_N")).alias("n"), "positives", "roc_auc",
+                       F.try_divide(F.col("roc_auc") - 0.5, error).alias("z"))
+
+
+def distribution_distances(values: DataFrame, feature: str, group: str, value: str, groups: Sequence[str]) -> DataFrame:
+    """Per feature and group in ``groups``: how far its values lie from those of the
+    first group, the base. ``distance`` is the greatest difference between the two groups'
+    shares of values that are at most x, over all x (the two-sample Kolmogorov-Smirnov
+    distance; null when either has no value); ``n_base``, ``n_group`` count the values
+    and ``missing_base``, ``missing_group`` give the share of nulls.
+
+    Each distinct value is one row with a count for every group, so one global order
+    serves all groups.
+    """
+    known = F.col(value).isNotNull()
+    index = range(len(groups))
+    points = values.groupBy(feature, value).agg(*(
+        F.count_if((F.col(group) == g) & there).alias(f"{name}{i}")
+        for i, g in enumerate(groups) for name, there in (("_n", known), ("_m", ~known))))
+    cum = with_running_sums(points, [feature, value], {f"_c{i}": f"_n{i}" for i in index})
+    totals = cum.groupBy(feature).agg(*(c for i in index for c in (
+        F.sum(f"_n{i}").alias(f"_all{i}"), F.sum(f"_m{i}").alias(f"_null{i}"),
+        F.min(F.col(f"_c{i}") - F.col(f"_n{i}")).alias(f"_before{i}"))))
+    share = lambda i: F.try_divide(F.col(f"_c{i}") - F.col(f"_before{i}"), F.col(f"_all{i}"))
+    gaps = cum.join(totals, feature).groupBy(feature).agg(*(F.max(F.abs(share(i) - share(0))).alias(f"_d{i}") for i in index))
+    missing = lambda i: F.try_divide(F.col(f"_null{i}"), F.col(f"_null{i}") + F.col(f"_all{i}"))
+    rows = F.array(*(F.struct(
+        F.lit(g).alias(group), F.col("_all0").alias("n_base"), F.col(f"_all{i}").alias("n_group"),
+        missing(0).alias("missing_base"), missing(i).alias("missing_group"), F.col(f"_d{i}").alias("distance"))
+        for i, g in enumerate(groups)))
+    return totals.join(gaps, feature).select(feature, F.inline(rows))
+
+
 def quality_by_group(df: DataFrame, groups: Sequence[str], label: str = "readmitted_30d", score: str = "probability",
                      prediction: str = "prediction", missing: str = "(missing)") -> DataFrame:
     """Counts, recall, precision and exact ROC area for each value of each

@@ -56,14 +56,41 @@ def series_stats(events: DataFrame, concepts: Mapping[str, Sequence[int]], key:
     follow ``time`` with undated readings latest; ties go to the greater value
     for last and the smaller for first. One reading gives trend 0.
     """
-    rows = filter_items(events, concepts, itemid).select(key, itemid, _numeric(value).alias("_v"), time)
-    rows = rows.where(F.col(key).isNotNull() & F.col("_v").isNotNull())
-    stats = rows.groupBy(key, itemid).agg(
+    return _statistics(filter_items(events, concepts, itemid), [key, itemid], value, time)
+
+
+def _statistics(events: DataFrame, keys: Sequence[str], value: str, time: str) -> DataFrame:
+    """The statistics of :func:`series_stats` for each group of ``keys``, the
+    first of which is the stay."""
+    rows = events.select(*keys, _numeric(value).alias("_v"), time)
+    rows = rows.where(F.col(keys[0]).isNotNull() & F.col("_v").isNotNull())
+    stats = rows.groupBy(*keys).agg(
         F.avg("_v").alias("mean"),
         latest_value("_v", time).alias("last"),
         earliest_value("_v", time).alias("_first"),
     )
-    return stats.select(key, itemid, "mean", "last", (F.col("last") - F.col("_first")).alias("trend"))
+    return stats.select(*keys, "mean", "last", (F.col("last") - F.col("_first")).alias("trend"))
+
+
+def concept_dictionary(events: DataFrame, concepts: Mapping[str, Sequence[int]], itemid: str = "itemid") -> DataFrame:
+    """``(itemid, concept)`` for every item in ``events``: the concept that names
+    it in ``concepts``, else ``item_`` and the item id."""
+    items = events.select(itemid).where(F.col(itemid).isNotNull()).distinct()
+    return items.select(itemid, F.coalesce(concept_of(itemid, concepts), F.concat(F.lit("item_"), itemid)).alias("concept"))
+
+
+def dictionary_stats(events: DataFrame, dictionary: DataFrame, key: str = "hadm_id", itemid: str = "itemid",
+                     value: str = "valuenum", time: str = "charttime") -> DataFrame:
+    """:func:`concept_stats` with the concepts in a table ``(itemid, concept)``,
+    one row per item, instead of a literal map.
+
+    The readings are joined as they are scanned, so items outside the dictionary
+    never reach the shuffle. Read the dictionary from a written table: Spark then
+    knows its size, broadcasts a small one and joins a large one by shuffling.
+    """
+    named = events.select(key, itemid, value, time).join(dictionary.select(itemid, "concept"), itemid)
+    stats = _statistics(named, [key, itemid, "concept"], value, time)
+    return stats.groupBy(key, "concept").agg(*[F.avg(s).alias(s) for s in SERIES_STATS])
 
 
 def concept_stats(item_stats: DataFrame, concepts: Mapping[str, Sequence[int]], key: str = "hadm_id",
@@ -79,7 +106,7 @@ def wide_columns(concepts: Mapping[str, Sequence[int]], stats: Sequence[str] = S
     return [f"{c}_{s}" for s in stats for c in sorted(concepts)]
 
 
-def pivot_stats(item_stats: DataFrame, concepts: Mapping[str, Sequence[int]], key: str = "hadm_id",
+def pivot_stats(item_stats: DataFrame, concepts: Mapping[str, Sequence[int]], key: str | list[str] = "hadm_id",
                 itemid: str = "itemid") -> DataFrame:
     """One wide row per stay with ``{concept}_{stat}`` columns.
 

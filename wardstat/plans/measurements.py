@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstat.config import DISCHARGE_CATEGORY, LAB_CONCEPTS, VITAL_CONCEPTS
 from wardstat.operators import measurements as ops
+from wardstat.operators.daily import daily_features, stay_days
 from wardstat.plans.common import sources
 
 
@@ -60,3 +61,14 @@ def filter_yield(spark: SparkSession, base_dir: str) -> DataFrame:
         "labevents": (src.labevents, F.col("itemid").isin(ops.flat_ids(LAB_CONCEPTS))),
         "noteevents": (src.noteevents, F.col("category") == DISCHARGE_CATEGORY),
     })
+
+
+def daily_stay_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vital and lab features of every stay as they were known at the end of each of
+    its days, so that risk can be scored before discharge. Stays without a length
+    have no row; a day without readings so far has nulls."""
+    src, key = sources(spark, base_dir), ["hadm_id", "day"]
+    vitals = daily_features(src.chartevents, src.admissions, VITAL_CONCEPTS)
+    labs = daily_features(src.labevents, src.admissions, LAB_CONCEPTS)
+    days = stay_days(src.admissions).join(vitals, key, "left").join(labs, key, "left")
+    return days.select(*key, "as_of", *ops.wide_columns(VITAL_CONCEPTS), *ops.wide_columns(LAB_CONCEPTS))
