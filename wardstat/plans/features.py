@@ -10,7 +10,7 @@ medians and the imputed output both read what they need of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.config import (
@@ -25,8 +25,9 @@ from wardstat.operators import lists, notes, profile
 from wardstat.operators import measurements as meas
 from wardstat.operators.cohort import episode_order, latest_service
 from wardstat.operators.transformers import MedianImputer, MedianImputerModel
-from wardstat.plans.cohort import COHORT_COLUMNS, cohort_frame
+from wardstat.plans.cohort import COHORT_COLUMNS, cohort_frame, cohort_summary
 from wardstat.plans.common import output_path, sources
+from wardstat.plans.measurements import filter_yield
 from wardstat.plans.text import TEXT_COLUMNS, fill_texts
 from wardstat.session import checkpoint_dir
 from wardstat.sources.sinks import export_csv, read_export, write_table
@@ -68,7 +69,11 @@ def feature_base(spark: SparkSession, base_dir: str, extra_columns=()) -> DataFr
 def unfilled_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feature column of every cohort stay before medians fill the numeric
     ones; missing texts have the placeholder. All admission columns pass through."""
-    base = feature_base(spark, base_dir, None)
+    return _feature_order(feature_base(spark, base_dir, None))
+
+
+def _feature_order(base: DataFrame) -> DataFrame:
+    """The joined blocks with missing texts filled, in the order of the feature table."""
     filled = base.withColumns({c: F.coalesce(F.col(c), F.lit(MISSING_TEXT)) for c in TEXT_COLUMNS})
     ordered = [c for c in base.columns if c not in TEXT_COLUMNS + MEASUREMENT_COLUMNS]
     return filled.select("subject_id", *[c for c in ordered if c != "subject_id"], *TEXT_COLUMNS, *MEASUREMENT_COLUMNS)
@@ -85,8 +90,12 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     output) and return the written table. The joined columns are written first, so
     that the passes for the medians read only the numeric ones; the medians are
     saved beside the table (see :func:`feature_imputer`)."""
+    return _write_features(spark, base_dir, unfilled_features(spark, base_dir))
+
+
+def _write_features(spark: SparkSession, base_dir: str, unfilled: DataFrame) -> DataFrame:
     joined, path = output_path(spark, base_dir, "features_joined"), output_path(spark, base_dir, "features")
-    write_table(unfilled_features(spark, base_dir), joined)
+    write_table(unfilled, joined)
     features = spark.read.parquet(joined)
     imputer = fit_imputer(features)
     imputer.write().overwrite().save(output_path(spark, base_dir, "features_medians"))
@@ -94,6 +103,41 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def extraction_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the feature table and report what that run read, kept, matched, filled
+    and wrote, as rows ``(stage, name, rows)``; the report is written as a table too.
+
+    Matches and missing values are observed while the joined rows are written. Spark
+    counts each finished write task once, so they stay right when an executor is lost.
+    A count inside the scans would include repeated tasks; rows read and kept
+    therefore come from the one column that each filter tests.
+    """
+    blocks = {"services": latest_service(sources(spark, base_dir).services).select("hadm_id"),
+              **feature_blocks(spark, base_dir)}
+    names = {"medications": "prescriptions"}
+    marks = {names.get(b, b): f"_in_{b}" for b in blocks}
+    cohort = cohort_frame(spark, base_dir, None)
+    base = join_blocks(cohort, {b: rows.withColumn(f"_in_{b}", F.lit(1)) for b, rows in blocks.items()})
+    fillable = [*TEXT_COLUMNS, *profile.numeric_columns(feature_base(spark, base_dir), NOT_IMPUTED)]
+    seen = Observation("joined features")
+    observed = base.observe(
+        seen, *(F.count(mark).alias(f"matched {name}") for name, mark in marks.items()),
+        *(F.count_if(F.col(c).isNull()).alias(f"missing {c}") for c in fillable))
+    table = _write_features(spark, base_dir, _feature_order(observed.drop(*marks.values())))
+    counts = [(*name.split(" "), n) for name, n in seen.get.items()]
+    counts.append(("written", "feature_table", table.count()))
+
+    summary = cohort_summary(spark, base_dir).selectExpr(
+        "'cohort' as stage", "stack(4, 'loaded', loaded, 'removed_death', removed_death, 'kept', kept, "
+        "'readmitted', readmitted) as (name, rows)")
+    scanned = filter_yield(spark, base_dir).selectExpr(
+        "stack(2, 'read', source, rows_read, 'filtered', source, rows_kept) as (stage, name, rows)")
+    report = spark.createDataFrame(counts, "stage string, name string, rows bigint").unionByName(summary).unionByName(scanned)
+    path = output_path(spark, base_dir, "extraction_report")
+    write_table(report.coalesce(1), path)
+    return spark.read.parquet(path)
+
+
 def feature_imputer(spark: SparkSession, base_dir: str) -> MedianImputerModel:
     """The medians that filled the feature table of ``base_dir`` when it was
     last built."""
