@@ -33,3 +33,16 @@ def output_path(spark: SparkSession, base_dir: str, name: str) -> str:
     place = base_dir if "://" in base_dir else os.path.abspath(base_dir)
     tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(root, tag, name)
+
+
+def numbered_folders(spark: SparkSession, folder: str, prefix: str, mark: str = "") -> list[int]:
+    """The numbers of the sub-folders ``<prefix><number>`` of ``folder``, ascending;
+    only those that hold the file ``mark``, if one is named."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(context._jsc.hadoopConfiguration())
+    if not files.exists(path(folder)):
+        return []
+    names = [s.getPath().getName() for s in files.listStatus(path(folder))]
+    return sorted(int(n[len(prefix):]) for n in names
+                  if n.startswith(prefix) and (not mark or files.exists(path(f"{folder}/{n}/{mark}"))))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardstat.operators.cohort import build_cohort
 from wardstat.plans.cohort import COHORT_COLUMNS
+from wardstat.plans.common import numbered_folders
 from wardstat.sources.sinks import write_table
 
 _DONE = "_SUCCESS"
@@ -28,15 +29,8 @@ class CohortStore:
 
     def version(self) -> int:
         """Number of the last complete version; 0 without one."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path
-        files = path(self.folder).getFileSystem(context._jsc.hadoopConfiguration())
-        if not files.exists(path(self.folder)):
-            return 0
-        names = [s.getPath().getName() for s in files.listStatus(path(self.folder))]
         # The cohort is written last, so its mark stands for the whole version.
-        return max((int(n[2:]) for n in names if n.startswith("v=") and files.exists(
-            path(f"{self.folder}/{n}/cohort/{_DONE}"))), default=0)
+        return max(numbered_folders(self.spark, self.folder, "v=", f"cohort/{_DONE}"), default=0)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """``cohort``, ``admissions`` or ``services`` of a version, by default the last."""
