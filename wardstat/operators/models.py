@@ -199,6 +199,32 @@ def logistic_coefficients(spark: SparkSession, model: PipelineModel, context: Se
     return spark.createDataFrame(list(zip(names, values)), "feature string, coefficient double")
 
 
+def logistic_contributions(spec: BaseSpec, model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """What each feature of a text model adds to the log-odds of each stay:
+    ``hadm_id, kind, feature, value, contribution``.
+
+    ``kind`` is 'term' for the terms that the stay has, 'context' for every scaled
+    context feature and 'intercept'. A stay's contributions add up to the log-odds
+    of its probability.
+    """
+    tfidf, scaler, lr = model.stages[0], model.stages[1], model.stages[-1]
+    vocabulary, weights = tfidf.vocabulary_list(), [float(v) for v in lr.coefficients.toArray()]
+    # At most as many rows as the vocabulary has terms.
+    terms = F.broadcast(rows.sparkSession.createDataFrame(
+        list(zip(vocabulary, weights)), "term string, coefficient double"))
+    of_terms = tfidf.long_weights(rows).join(terms, "term").select(
+        "hadm_id", F.lit("term").alias("kind"), F.col("term").alias("feature"), F.col("weight").alias("value"), "coefficient")
+    entry = lambda kind, name, value, weight: F.struct(
+        F.lit(kind).alias("kind"), F.lit(name).alias("feature"), value.cast("double").alias("value"),
+        F.lit(weight).alias("coefficient"))
+    others = [entry("context", c, F.col(f"{SCALED}{c}"), w)
+              for c, w in zip(spec.context, weights[len(vocabulary):-1], strict=True)]
+    always = scaler.transform(rows).select(
+        "hadm_id", F.inline(F.array(*others, entry("intercept", "intercept", F.lit(1), weights[-1]))))
+    return of_terms.unionByName(always).select(
+        "hadm_id", "kind", "feature", "value", (F.col("coefficient") * F.col("value")).alias("contribution"))
+
+
 # --- stacking model --------------------------------------------------------
 
 def fit_stacker(stacked: DataFrame, label: str = LABEL, params: dict | None = None,

@@ -469,6 +469,16 @@ def history_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.logistic_coefficients(spark, _base_model(spark, base_dir, "hist")[1])
 
 
+def risk_factor_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why a stay is at risk: the drugs, diagnoses and context features that raise
+    (above 0) or lower its log-odds in the medication and the history model."""
+    parts = []
+    for name, model in (("pharm", "drug"), ("hist", "history")):
+        found = models.logistic_contributions(*_base_model(spark, base_dir, name))
+        parts.append(found.select("hadm_id", F.lit(model).alias("model"), "kind", "feature", "value", "contribution"))
+    return parts[0].unionByName(parts[1])
+
+
 def stacked_opinions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stacker's input for every cohort stay."""
     ens, rows = trained_ensemble(spark, base_dir)
