@@ -9,6 +9,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -51,6 +52,16 @@ def test_logistic_optimum_is_exact(spark, penalise_intercept):
     assert np.allclose(got, expected, atol=1e-5), (got, expected)
 
 
+def test_logistic_fit_of_many_rows_takes_few_steps(spark):
+    noise = lambda salt: F.abs(F.xxhash64("id", F.lit(salt))) % 1000 / 1000.0
+    rare = [(noise(f"s{i}") < 0.002 * (i + 1)).cast("double").alias(f"s{i}") for i in range(12)]
+    rows = spark.range(0, 20_000, 1, 1).select(
+        (noise("y") < 0.1 + 0.3 * noise("a")).cast("double").alias("label"), F.lit(1.0).alias("w"),
+        *rare, noise("a").alias("a"), F.lit(1.0).alias("one"))
+    rows = VectorAssembler(inputCols=rows.columns[2:], outputCol="features").transform(rows).cache()
+    assert fit_penalised_logistic(rows, "features", "label", "w", True, 1000).summary.totalIterations <= 25
+
+
 def test_stacker_fits_all_rounds(spark):
     """Opinions that say nothing about the label improve no round, and still none is left out."""
     noise = lambda salt: F.abs(F.xxhash64("hadm_id", F.lit(salt))) % 1000 / 1000.0

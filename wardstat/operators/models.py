@@ -12,7 +12,10 @@ Logistic models reproduce the published objective exactly:
 intercept: it becomes the coefficient of a constant feature, fitted without
 Spark's own intercept, and one extra all-zero row gives that feature a
 non-zero spread (Spark leaves constant columns at zero). An all-zero row has
-the same loss for every coefficient vector, so the optimum is unchanged.
+the same loss for every coefficient vector, so the optimum is unchanged. It
+weighs as much as all other rows: Spark divides features by their spread, and a
+light row would make the constant the larger, and the fit the slower, the more
+rows there are.
 """
 
 from __future__ import annotations
@@ -81,10 +84,10 @@ def fit_penalised_logistic(train: DataFrame, features: str, label: str, weight:
         size = train.select(features).first()[0].size
         schema = StructType([StructField(features, VectorUDT()), StructField(label, DoubleType()),
                              StructField(weight, DoubleType())])
-        zero = spark.createDataFrame([(SparseVector(size, {}), 0.0, 1.0)], schema)
+        zero = spark.createDataFrame([(SparseVector(size, {}), 0.0, max(total, 1.0))], schema)
         zero = zero.select(*[F.col(f.name).cast(f.dataType) for f in data.schema.fields])
         data = data.unionByName(zero)
-        total += 1.0
+        total += max(total, 1.0)
     lr = LogisticRegression(
         featuresCol=features, labelCol=label, weightCol=weight, maxIter=max_iter, tol=tol,
         regParam=1.0 / max(total, 1e-12), elasticNetParam=0.0, standardization=False,
