@@ -173,3 +173,8 @@ def test_training_partitions_follow_row_count(spark):
     # Never more partitions than the rows already have: no shuffle is added.
     assert sized_for_fits(rows, 1000, rows_per_task=10).rdd.getNumPartitions() == 8
     assert sized_for_fits(rows, 1000, rows_per_task=300).count() == 1000
+
+
+def test_a_task_of_a_fit_holds_a_bounded_number_of_rows(spark):
+    rows = spark.range(0, 400_000, 1, 16)
+    assert training.sized_for_fits(rows, 400_000).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).max() <= 50_000

@@ -90,8 +90,9 @@ NOT_LAB_FEATURES: tuple[str, ...] = (
 # Rows per task of the model fits. Boosting and L-BFGS run hundreds of small
 # jobs over the same training rows; their partition count follows the row
 # count, not the shuffle setting, so each job has as many tasks as the data
-# needs and no more.
-MODEL_ROWS_PER_TASK = 200_000
+# needs and no more. A row with its texts takes a few kilobytes, so a task holds
+# one or two hundred megabytes however many rows there are.
+MODEL_ROWS_PER_TASK = 50_000
 
 # Hold-out share of the ordered split.
 TEST_FRACTION = 0.2
