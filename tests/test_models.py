@@ -9,13 +9,16 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardstat.config import CONTEXT_COLUMNS
 from wardstat.operators import evaluation as ev
+from wardstat.operators.boosting import BoostingFit
 from wardstat.operators.models import OPINIONS, fit_penalised_logistic, fit_stacker
 from wardstat.operators.transformers import HashedText
 from wardstat.plans import training
@@ -62,6 +65,29 @@ def test_logistic_fit_of_many_rows_takes_few_steps(spark):
     assert fit_penalised_logistic(rows, "features", "label", "w", True, 1000).summary.totalIterations <= 25
 
 
+def test_boosted_trees_equal_those_of_spark(spark):
+    value = lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(20)) / 10.0
+    rows = spark.range(0, 3000, 1, 3).select("id", *[value(c).alias(c) for c in "abcd"])
+    rows = rows.withColumn("label", (F.col("a") * F.col("b") + value("noise") > 2.2).cast("int"))
+    rows = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(rows).cache()
+    params = {"stepSize": 0.1, "maxDepth": 4, "minInstancesPerNode": 5, "seed": 1}
+    spark.sparkContext.setJobGroup("trees", "")
+    with BoostingFit(rows, "features", "label", params) as fit:
+        fit.grow()
+        tracker = spark.sparkContext.statusTracker()
+        before = set(tracker.getJobIdsForGroup("trees"))
+        for _ in range(5):
+            fit.grow()
+        jobs = [tracker.getJobInfo(j) for j in set(tracker.getJobIdsForGroup("trees")) - before]
+        model = fit.model()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job of one stage for each level.
+    assert len(jobs) <= 5 * 4 and all(len(j.stageIds) == 1 for j in jobs)
+    expected = GBTClassifier(labelCol="label", maxIter=6, **params).fit(rows)
+    p = lambda m, name: m.transform(rows).select("id", vector_to_array("probability")[1].alias(name))
+    assert p(model, "p").join(p(expected, "q"), "id").filter("abs(p - q) < 1e-9").count() == 3000
+
+
 def test_stacker_fits_all_rounds(spark):
     """Opinions that say nothing about the label improve no round, and still none is left out."""
     noise = lambda salt: F.abs(F.xxhash64("hadm_id", F.lit(salt))) % 1000 / 1000.0

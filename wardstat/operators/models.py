@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -44,6 +44,7 @@ from wardstat.config import (
     TEXT_MODEL_MAX_ITER,
     VALIDATION_SHARE,
 )
+from wardstat.operators.boosting import BoostedTreesModel, BoostingFit
 from wardstat.operators.transformers import (
     english_stop_words,
     PopulationScaler,
@@ -129,34 +130,42 @@ def history_spec(text_col: str = "diagnosis_list_text") -> BaseSpec:
     return BaseSpec("hist", "op_hist", "text", text_col=text_col, vocab_size=HISTORY_VOCAB_SIZE)
 
 
-def _boosted(label: str, params: dict) -> GBTClassifier:
-    return GBTClassifier(featuresCol=FEATURES, labelCol=label, **params)
+def _boosted(rows: DataFrame, label: str, params: dict) -> BoostedTreesModel:
+    with BoostingFit(rows, FEATURES, label, params) as fit:
+        for _ in range(params["maxIter"]):
+            fit.grow()
+        return fit.model()
 
 
 def boosting_rounds(learning: DataFrame, validation: DataFrame, label: str, params: dict,
                     patience: int = BOOSTING_PATIENCE) -> int:
     """The number of rounds, up to ``maxIter``, after which trees fitted on
-    ``learning`` have their lowest loss on ``validation``. Longer and longer fits are
-    tried until ``patience`` rounds in a row brought nothing better. Without
+    ``learning`` have their lowest loss on ``validation``. Trees are added, twice as
+    many each time, until ``patience`` rounds in a row brought nothing better. Without
     validation rows it is ``maxIter``."""
     most = params["maxIter"]
     if validation.isEmpty() or learning.isEmpty():
         return most
-    rounds = min(most, 2 * patience)
-    while True:
-        losses = _boosted(label, {**params, "maxIter": rounds}).fit(learning).evaluateEachIteration(validation)
-        best = min(range(len(losses)), key=losses.__getitem__) + 1
-        if rounds == most or best + patience <= rounds:
-            return best
-        rounds = min(most, 2 * rounds)
-
-
-def fit_boosted(prepared: DataFrame, label: str, params: dict) -> GBTClassificationModel:
+    part = lambda rows, held: rows.select(FEATURES, label, F.lit(held).alias("held"))
+    rounds, losses = min(most, 2 * patience), []
+    with BoostingFit(part(learning, False).unionByName(part(validation, True)), FEATURES, label, params, "held") as fit:
+        fit.grow()
+        while True:
+            # The first job of a tree also measures the trees before it.
+            losses.append(fit.grow() if len(losses) + 1 < most else fit.loss())
+            if len(losses) == rounds:
+                best = min(range(rounds), key=losses.__getitem__) + 1
+                if rounds == most or best + patience <= rounds:
+                    return best
+                rounds = min(most, 2 * rounds)
+
+
+def fit_boosted(prepared: DataFrame, label: str, params: dict) -> BoostedTreesModel:
     """Boosted trees on all rows. The number of rounds comes from a first fit that
     leaves out rows chosen by a hash of ``hadm_id`` and is measured on them."""
     held = F.pmod(F.xxhash64("hadm_id"), F.lit(1000)) < int(1000 * VALIDATION_SHARE)
     rounds = boosting_rounds(prepared.filter(~held), prepared.filter(held), label, params)
-    return _boosted(label, {**params, "maxIter": rounds}).fit(prepared)
+    return _boosted(prepared, label, {**params, "maxIter": rounds})
 
 
 def fit_base(spec: BaseSpec, train: DataFrame, label: str = LABEL, lab_params: dict | None = None) -> PipelineModel:
@@ -237,7 +246,7 @@ def fit_stacker(stacked: DataFrame, label: str = LABEL, params: dict | None = No
     tell when to stop."""
     assembler = VectorAssembler(inputCols=[*OPINIONS, *context], outputCol=FEATURES)
     prepared = assembler.transform(stacked)
-    return PipelineModel([assembler, _boosted(label, {**STACKER, **(params or {})}).fit(prepared)])
+    return PipelineModel([assembler, _boosted(prepared, label, {**STACKER, **(params or {})})])
 
 
 def score_stacker(model: PipelineModel, stacked: DataFrame) -> DataFrame:
