@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardstat.config import CONTEXT_COLUMNS
 from wardstat.operators import evaluation as ev
+from wardstat.operators import boosting
 from wardstat.operators.boosting import BoostingFit
 from wardstat.operators.models import OPINIONS, fit_penalised_logistic, fit_stacker
 from wardstat.operators.transformers import HashedText
@@ -88,6 +89,27 @@ def test_boosted_trees_equal_those_of_spark(spark):
     assert p(model, "p").join(p(expected, "q"), "id").filter("abs(p - q) < 1e-9").count() == 3000
 
 
+def test_trees_of_one_task_equal_those_of_many(spark, monkeypatch):
+    value = lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(50)) / 10.0
+    rows = spark.range(0, 2000, 1, 3).select("id", *[value(c).alias(c) for c in "ab"])
+    rows = rows.withColumn("label", (F.col("a") + value("noise") > 5).cast("int")).withColumn("held", F.col("id") % 5 == 0)
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).cache()
+    params, found = {"maxDepth": 3, "subsamplingRate": 0.7, "seed": 1}, []
+    tracker = spark.sparkContext.statusTracker()
+    for most in (2000, 1999):
+        monkeypatch.setattr(boosting, "ONE_TASK_ROWS", most)
+        with BoostingFit(rows, "features", "label", params, "held") as fit:
+            spark.sparkContext.setJobGroup(f"at most {most}", "")
+            losses = fit.grow(4) + fit.grow(2)
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+            found.append((losses, np.concatenate([t.value for t in fit.trees]), len(tracker.getJobIdsForGroup(f"at most {most}"))))
+    (one, one_values, one_jobs), (many, many_values, many_jobs) = found
+    assert len(one) == 6 and one[-1] < one[0]
+    assert np.allclose(one, many, atol=1e-12) and np.allclose(one_values, many_values, atol=1e-12)
+    # All trees of a call are one job where one task has all rows.
+    assert one_jobs == 2 < many_jobs
+
+
 def test_stacker_fits_all_rounds(spark):
     """Opinions that say nothing about the label improve no round, and still none is left out."""
     noise = lambda salt: F.abs(F.xxhash64("hadm_id", F.lit(salt))) % 1000 / 1000.0

@@ -2,15 +2,17 @@
 
 The trees are those of Spark's ``GBTClassifier``: log loss, the first tree fitted on
 the labels as -1 and 1, every further one on what the trees so far leave open, means as
-leaves. They are found in less time. Each partition is kept as one small matrix of bin
-numbers, and each level of a tree is one job of one stage: tasks add up their rows by
-node, feature and bin, and the driver adds these sums and picks the splits.
+leaves. They are found in less time. Rows are kept as small matrices of
+bin numbers. Up to ``ONE_TASK_ROWS`` rows, one task grows many trees in one job. Of more
+rows, each level of a tree is one job of one stage: tasks add up their rows by node,
+feature and bin, and the driver adds these sums and picks the splits.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,9 @@ DEFAULTS = {"maxIter": 20, "stepSize": 0.1, "maxDepth": 5, "maxBins": 32, "minIn
             "subsamplingRate": 1.0, "seed": 0}
 # Points that describe the distribution of a feature while its bins are chosen.
 SUMMARY_POINTS = 2048
+# A job takes longer than one task needs to add up so many rows; with 50 features they
+# take some 50 MB there.
+ONE_TASK_ROWS = 500_000
 # Blocks whose scores a worker keeps between two jobs.
 KEPT_BLOCKS = 64
 
@@ -42,13 +47,17 @@ class Tree(NamedTuple):
     cut: np.ndarray
     value: np.ndarray
 
+    def step(self, columns: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The node below ``node`` that each row goes to; a row in a leaf stays."""
+        feature = self.feature[node]
+        below = 2 * node + 1 + (columns[feature, np.arange(len(node))] > self.cut[node])
+        return np.where(feature >= 0, below, node)
+
     def nodes(self, columns: np.ndarray, depth: int) -> np.ndarray:
         """The node that each row reaches within ``depth`` steps."""
-        node, rows = np.zeros(columns.shape[1], np.int64), np.arange(columns.shape[1])
+        node = np.zeros(columns.shape[1], np.int64)
         for _ in range(depth):
-            feature = self.feature[node]
-            below = 2 * node + 1 + (columns[feature, rows] > self.cut[node])
-            node = np.where(feature >= 0, below, node)
+            node = self.step(columns, node)
         return node
 
 
@@ -97,52 +106,7 @@ def _unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(row.columns).reshape(-1, len(sign)), sign, np.frombuffer(row.held, bool)
 
 
-# --- one level of a tree ---------------------------------------------------------
-
-_SCORES: dict[tuple[str, int], tuple[int, np.ndarray]] = {}
-
-
-def _scores(key: tuple[str, int], bins: np.ndarray, trees: list[Tree], depth: int) -> np.ndarray:
-    """The sum of the trees for each row of a block. A worker remembers it and adds only
-    the trees that are new to it; one that never saw the block adds all of them."""
-    known, score = _SCORES.pop(key, (0, np.zeros(bins.shape[1])))
-    if known > len(trees):
-        known, score = 0, np.zeros(bins.shape[1])
-    for tree in trees[known:]:
-        score = score + tree.value[tree.nodes(bins, depth)]
-    _SCORES[key] = (len(trees), score)
-    while len(_SCORES) > KEPT_BLOCKS:
-        del _SCORES[next(iter(_SCORES))]
-    return score
-
-
-def _level_sums(blocks: Iterable, fit: str, trees: list[Tree], tree: Tree, level: int, wanted: np.ndarray,
-                settings: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Number and sum of residuals by wanted node, feature and bin; and the loss of the
-    finished trees on held rows with their number."""
-    slots = np.full(2 ** (level + 1) - 1, -1)
-    slots[wanted] = np.arange(len(wanted))
-    width, sums, loss = settings["maxBins"], None, np.zeros(2)
-    for number, bins, sign, held in blocks:
-        margin = 2 * sign * _scores((fit, number), bins, trees, settings["maxDepth"])
-        loss += (2 * np.logaddexp(0, -margin[held]).sum(), held.sum())
-        slot = slots[tree.nodes(bins, level)]
-        use = (slot >= 0) & ~held
-        if settings["subsamplingRate"] < 1:
-            draws = np.random.default_rng([settings["seed"], len(trees), number]).random(len(sign))
-            use &= draws < settings["subsamplingRate"]
-        rows = np.flatnonzero(use)
-        residual = sign[rows] if not trees else 4 * sign[rows] / (1 + np.exp(np.minimum(margin[rows], 700)))
-        start, size = slot[rows] * width, len(wanted) * width
-        if sums is None:
-            sums = np.zeros((2, len(bins), size))
-        for i, column in enumerate(bins):
-            place = start + column[rows]
-            sums[0, i] += np.bincount(place, minlength=size)
-            sums[1, i] += np.bincount(place, residual, size)
-    if sums is not None:
-        yield sums.reshape(2, sums.shape[1], len(wanted), width).swapaxes(1, 2), loss
-
+# --- growing trees -----------------------------------------------------------------
 
 def _best_split(sums: np.ndarray, least: int) -> tuple[int, int, np.ndarray] | None:
     """Feature, bin and left side (number, sum) of the split that lowers the variance
@@ -156,6 +120,130 @@ def _best_split(sums: np.ndarray, least: int) -> tuple[int, int, np.ndarray] | N
     return (int(feature), int(cut), left[:, feature, cut]) if gain[feature, cut] > 1e-10 * whole[0] else None
 
 
+def _leaf(depth: int) -> Tree:
+    size = 2 ** (depth + 1) - 1
+    return Tree(np.full(size, -1, np.int16), np.zeros(size, np.uint16), np.zeros(size))
+
+
+def _found_tree(level_sums: Callable[[Tree, int, list[int]], np.ndarray], settings: dict, first: bool) -> Tree:
+    """The next tree. ``level_sums`` gives the number and sum of residuals by wanted node,
+    feature and bin, for nodes of one level of the tree so far."""
+    tree, weight = _leaf(settings["maxDepth"]), 1.0 if first else settings["stepSize"]
+    # Nodes to split with their sums; of two sisters only the smaller is summed up, the other is the rest.
+    smaller, sister, parents = [0], {}, {}
+    for level in range(settings["maxDepth"]):
+        found = level_sums(tree, level, smaller)
+        if level == 0:
+            tree.value[0] = weight * found[1, 0, 0].sum() / max(found[0, 0, 0].sum(), 1)
+        sums = {node: found[:, i] for i, node in enumerate(smaller)}
+        sums |= {other: parents[(node - 1) // 2] - sums[node] for node, other in sister.items()}
+        smaller, sister, parents = [], {}, sums
+        for node, own in sums.items():
+            split = _best_split(own, settings["minInstancesPerNode"])
+            if split is None:
+                continue
+            tree.feature[node], tree.cut[node], left = split
+            right, children = own[:, 0].sum(axis=1) - left, (2 * node + 1, 2 * node + 2)
+            for child, (count, residuals) in zip(children, (left, right)):
+                tree.value[child] = weight * residuals / count
+            small, large = children if left[0] <= right[0] else children[::-1]
+            smaller.append(small)
+            sister[small] = large
+        if not smaller:
+            break
+    return tree
+
+
+class _Block:
+    """Some rows while trees are grown: bin numbers by feature, labels as -1 and 1, and scores."""
+
+    def __init__(self, settings: dict, number: int, bins: np.ndarray, sign: np.ndarray, held: np.ndarray):
+        self.settings, self.number, self.bins, self.sign, self.held = settings, number, bins, sign, held
+        self.score, self.trees = np.zeros(len(sign)), 0
+
+    def add(self, trees: Iterable[Tree]) -> None:
+        for tree in trees:
+            self.score = self.score + tree.value[tree.nodes(self.bins, self.settings["maxDepth"])]
+            self.trees += 1
+
+    def loss(self) -> np.ndarray:
+        """Loss of the trees so far on the held rows, and their number."""
+        return np.array([2 * np.logaddexp(0, -2 * (self.sign * self.score)[self.held]).sum(), self.held.sum()])
+
+    def begin(self) -> None:
+        """Choose the rows of the next tree and what it has to explain."""
+        self.use, share = ~self.held, self.settings["subsamplingRate"]
+        if share < 1:
+            self.use &= np.random.default_rng([self.settings["seed"], self.trees, self.number]).random(len(self.sign)) < share
+        margin = np.minimum(2 * self.sign * self.score, 700)
+        self.residual = 4 * self.sign / (1 + np.exp(margin)) if self.trees else self.sign
+        self.node = np.zeros(len(self.sign), np.int64)
+
+    def sums(self, wanted: list[int]) -> np.ndarray:
+        """Number and sum of residuals by wanted node, feature and bin."""
+        width, size = self.settings["maxBins"], len(wanted) * self.settings["maxBins"]
+        slots = np.full(2 ** (self.settings["maxDepth"] + 1) - 1, -1)
+        slots[wanted] = np.arange(len(wanted)) * width
+        start = slots[self.node]
+        rows = np.flatnonzero(self.use & (start >= 0))
+        start, residual, sums = start[rows], self.residual[rows], np.empty((2, len(self.bins), size))
+        for i, column in enumerate(self.bins):
+            place = start + column[rows]
+            sums[0, i] = np.bincount(place, minlength=size)
+            sums[1, i] = np.bincount(place, residual, size)
+        return sums.reshape(2, len(self.bins), len(wanted), width).swapaxes(1, 2)
+
+
+def _grown(blocks: Iterable, trees: list[Tree], count: int, settings: dict) -> Iterator[tuple[list[Tree], list[float]]]:
+    """``count`` trees after ``trees`` on rows that are all in this task, and the mean loss
+    on held rows after each."""
+    own, new, losses = [_Block(settings, *b) for b in blocks], [], []
+
+    def level_sums(tree: Tree, level: int, wanted: list[int]) -> np.ndarray:
+        for block in own:
+            block.node = tree.step(block.bins, block.node) if level else block.node
+        return sum(block.sums(wanted) for block in own)
+
+    for block in own:
+        block.add(trees)
+    for _ in range(count):
+        for block in own:
+            block.begin()
+        new.append(_found_tree(level_sums, settings, not trees and not new))
+        for block in own:
+            block.add(new[-1:])
+        total, n = sum(block.loss() for block in own)
+        losses.append(total / n if n else math.nan)
+    yield new, losses
+
+
+_SCORES: dict[tuple[str, int], tuple[int, np.ndarray]] = {}
+
+
+def _level_sums(blocks: Iterable, fit: str, trees: list[Tree], tree: Tree, level: int, wanted: list[int],
+                settings: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """This task's part of the sums of one level, and of the loss of the finished trees. A
+    worker remembers the scores of a block and adds only the trees that are new to it."""
+    sums, loss = None, np.zeros(2)
+    for b in blocks:
+        block, key = _Block(settings, *b), (fit, b[0])
+        known, score = _SCORES.pop(key, (0, block.score))
+        if known <= len(trees):
+            block.trees, block.score = known, score
+        block.add(trees[block.trees:])
+        _SCORES[key] = (block.trees, block.score)
+        while len(_SCORES) > KEPT_BLOCKS:
+            del _SCORES[next(iter(_SCORES))]
+        if level == 0:
+            loss += block.loss()
+        if wanted:
+            block.begin()
+            block.node = tree.nodes(block.bins, level)
+            found = block.sums(wanted)
+            sums = found if sums is None else sums + found
+    yield 0 if sums is None else sums, loss
+
+
 # --- the fit ---------------------------------------------------------------------
 
 class BoostingFit:
@@ -172,10 +260,11 @@ class BoostingFit:
         found = packed.map(lambda block: [_summary(c[~block[2]], np.ones((~block[2]).sum())) for c in block[0]]).treeReduce(_merged)
         self.cuts = cuts = [_cuts(*f, most) for f in found]
         kind = np.uint8 if most <= 256 else np.uint16
-        binned = packed.zipWithIndex().map(lambda x: (x[1], np.array(
-            [np.searchsorted(c, v) for c, v in zip(cuts, x[0][0], strict=True)], kind), *x[0][1:]))
+        binned = packed.mapPartitionsWithIndex(lambda number, blocks: ((number, np.array(
+            [np.searchsorted(c, v) for c, v in zip(cuts, x[0], strict=True)], kind), *x[1:]) for x in blocks))
         # As many tasks as can run at once: each sends sums of the same size, however many rows it has.
         self.blocks: RDD = binned.coalesce(data.sparkSession.sparkContext.defaultParallelism).persist()
+        self.one_task = self.blocks.map(lambda block: len(block[2])).sum() <= ONE_TASK_ROWS
         self.trees: list[Tree] = []
 
     def __enter__(self) -> "BoostingFit":
@@ -185,49 +274,30 @@ class BoostingFit:
         self.blocks.unpersist()
 
     def _sums(self, tree: Tree, level: int, wanted: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        fit, trees, settings, nodes = self.id, self.trees, self.settings, np.array(wanted, np.int64)
+        fit, trees, settings = self.id, self.trees, self.settings
         parts = self.blocks.mapPartitions(
-            lambda blocks: _level_sums(blocks, fit, trees, tree, level, nodes, settings)).collect()
+            lambda blocks: _level_sums(blocks, fit, trees, tree, level, wanted, settings)).collect()
         return sum(p[0] for p in parts), sum(p[1] for p in parts)
 
-    def loss(self) -> float:
-        """Mean loss of the trees so far on the held rows."""
-        total, n = self._sums(self._leaf(), 0, [])[1]
-        return total / n
-
-    def _leaf(self) -> Tree:
-        size = 2 ** (self.settings["maxDepth"] + 1) - 1
-        return Tree(np.full(size, -1, np.int16), np.zeros(size, np.uint16), np.zeros(size))
-
-    def grow(self) -> float:
-        """Add a tree. Returns the mean loss on the held rows before it, NaN without any."""
-        tree, least, before = self._leaf(), self.settings["minInstancesPerNode"], np.nan
-        weight = self.settings["stepSize"] if self.trees else 1.0
-        # Nodes to split with their sums; of two sisters only the smaller is summed up, the other is the rest.
-        smaller, sister, parents = [0], {}, {}
-        for level in range(self.settings["maxDepth"]):
-            found, (total, n) = self._sums(tree, level, smaller)
-            if level == 0:
-                before = total / n if n else np.nan
-                tree.value[0] = weight * found[1, 0, 0].sum() / max(found[0, 0, 0].sum(), 1)
-            sums = {node: found[:, i] for i, node in enumerate(smaller)}
-            sums |= {other: parents[(node - 1) // 2] - sums[node] for node, other in sister.items()}
-            smaller, sister, parents = [], {}, sums
-            for node, own in sums.items():
-                split = _best_split(own, least)
-                if split is None:
-                    continue
-                tree.feature[node], tree.cut[node], left = split
-                right, children = own[:, 0].sum(axis=1) - left, (2 * node + 1, 2 * node + 2)
-                for child, (count, residuals) in zip(children, (left, right)):
-                    tree.value[child] = weight * residuals / count
-                small, large = children if left[0] <= right[0] else children[::-1]
-                smaller.append(small)
-                sister[small] = large
-            if not smaller:
-                break
-        self.trees.append(tree)
-        return before
+    def grow(self, count: int = 1) -> list[float]:
+        """Add ``count`` trees. Returns the mean loss on the held rows after each of them,
+        NaN without any."""
+        trees, settings, losses = self.trees, self.settings, []
+        if self.one_task:
+            new, losses = self.blocks.coalesce(1).mapPartitions(lambda blocks: _grown(blocks, trees, count, settings)).first()
+            self.trees = trees + new
+            return losses
+
+        def level_sums(tree: Tree, level: int, wanted: list[int]) -> np.ndarray:
+            sums, (total, n) = self._sums(tree, level, wanted)
+            if level == 0:  # This job also measures the trees before.
+                losses.append(total / n if n else math.nan)
+            return sums
+
+        for _ in range(count):
+            self.trees = [*self.trees, _found_tree(level_sums, settings, not self.trees)]
+        level_sums(_leaf(settings["maxDepth"]), 0, [])
+        return losses[1:]
 
     def model(self) -> "BoostedTreesModel":
         """The trees so far, with cuts in the units of the features."""

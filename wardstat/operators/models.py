@@ -132,8 +132,7 @@ def history_spec(text_col: str = "diagnosis_list_text") -> BaseSpec:
 
 def _boosted(rows: DataFrame, label: str, params: dict) -> BoostedTreesModel:
     with BoostingFit(rows, FEATURES, label, params) as fit:
-        for _ in range(params["maxIter"]):
-            fit.grow()
+        fit.grow(params["maxIter"])
         return fit.model()
 
 
@@ -149,15 +148,12 @@ def boosting_rounds(learning: DataFrame, validation: DataFrame, label: str, para
     part = lambda rows, held: rows.select(FEATURES, label, F.lit(held).alias("held"))
     rounds, losses = min(most, 2 * patience), []
     with BoostingFit(part(learning, False).unionByName(part(validation, True)), FEATURES, label, params, "held") as fit:
-        fit.grow()
         while True:
-            # The first job of a tree also measures the trees before it.
-            losses.append(fit.grow() if len(losses) + 1 < most else fit.loss())
-            if len(losses) == rounds:
-                best = min(range(rounds), key=losses.__getitem__) + 1
-                if rounds == most or best + patience <= rounds:
-                    return best
-                rounds = min(most, 2 * rounds)
+            losses += fit.grow(rounds - len(losses))
+            best = min(range(rounds), key=losses.__getitem__) + 1
+            if rounds == most or best + patience <= rounds:
+                return best
+            rounds = min(most, 2 * rounds)
 
 
 def fit_boosted(prepared: DataFrame, label: str, params: dict) -> BoostedTreesModel:
