@@ -33,3 +33,12 @@ def test_contributions_add_up_to_the_log_odds(spark, data_dir, folder):
         weights = tfidf(spark, base)
         same = terms.join(weights, [terms.hadm_id == weights.hadm_id, terms.feature == weights.term])
         assert same.where(F.abs(F.col("weight") - F.col("value")) < 1e-9).count() == terms.count() == weights.count()
+
+
+def test_both_models_share_their_rows(spark, data_dir, tmp_path, monkeypatch):
+    for name in ("admissions", "patients", "services", "prescriptions", "diagnoses_icd", "procedures_icd"):
+        os.symlink(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    extracted, extract = [], training.labelled_rows
+    monkeypatch.setattr(training, "labelled_rows", lambda *a: extracted.append(a) or extract(*a))
+    training.risk_factor_contributions(spark, str(tmp_path))
+    assert len(extracted) == 1

@@ -420,13 +420,25 @@ def note_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
                        vector_to_array("embedding", "float32").alias("embedding"))
 
 
+# Checkpointed rows of the medication and history models, by (application, input folder).
+_TEXT_ROWS: dict[tuple[str, str], DataFrame] = {}
+
+
+def _text_model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the medication and history models read, computed once per application
+    and input folder."""
+    memo = (spark.sparkContext.applicationId, f"{base_dir} {folder_state(spark, base_dir)}")
+    if memo not in _TEXT_ROWS:
+        checkpoint_dir(spark)
+        _TEXT_ROWS[memo] = labelled_rows(spark, base_dir).fillna(0, subset=list(CONTEXT_COLUMNS)).checkpoint()
+    return _TEXT_ROWS[memo]
+
+
 def _base_model(spark: SparkSession, base_dir: str, name: str) -> tuple[models.BaseSpec, PipelineModel, DataFrame]:
     """One base model with the rows that it can score. The medication and
     history models read neither measurements nor notes, so these stay unread."""
     if name in ("pharm", "hist"):
-        checkpoint_dir(spark)
-        rows = labelled_rows(spark, base_dir).fillna(0, subset=list(CONTEXT_COLUMNS)).checkpoint()
-        labs, hist = [], "diagnosis_list_text"
+        rows, labs, hist = _text_model_rows(spark, base_dir), [], "diagnosis_list_text"
     else:
         rows, labs, hist, _ = model_inputs(spark, base_dir)
     ens = ReadmissionEnsemble(spark, ensemble_folder(spark, base_dir), labs, hist)
