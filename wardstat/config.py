@@ -87,7 +87,7 @@ NOT_LAB_FEATURES: tuple[str, ...] = (
     "readmitted_30d",
 )
 
-# Rows per task of the model fits. Boosting and L-BFGS run hundreds of small
+# Rows per task of the model fits. L-BFGS runs many small
 # jobs over the same training rows; their partition count follows the row
 # count, not the shuffle setting, so each job has as many tasks as the data
 # needs and no more. A row with its texts takes a few kilobytes, so a task holds
