@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -13,11 +16,13 @@ from wardstat.config import LABEL
 from wardstat.operators.cohort import episode_order
 from wardstat.operators.models import FEATURES, boosting_rounds, fit_boosted
 from wardstat.operators.transformers import MedianImputer, MedianImputerModel
-from wardstat.plans import training
+from wardstat.plans import training, validation
 from wardstat.plans.feature_file import read_feature_file, train_from_feature_file
 from wardstat.plans.features import build_feature_table, feature_table_export, unfilled_features
+from wardstat.plans.text import tagged_frame
 from wardstat.plans.training import ReadmissionEnsemble
 from wardstat.plans.validation import patient_folds
+from wardstat.session import ship_package
 from wardstat.sources.sinks import export_csv
 
 QUICK = {"lab_params": {"maxIter": 3}, "stacker_params": {"maxIter": 3}}
@@ -109,3 +114,30 @@ def test_patient_folds(spark, base, tmp_path):
     assert [r.fold for r in got] == [0, 1] and all(r.n_train + r.n_test == n for r in got)
     assert sum(r.n_test for r in got) == n and sum(r.readmitted for r in got) == features.filter(f"{LABEL} = 1").count()
     assert sorted(os.listdir(tmp_path / "folds")) == ["fold=0", "fold=1"]
+
+
+def test_folds_read_the_notes_once(spark, base, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(training, "tagged_frame", lambda *a, **b: read.append(1) or tagged_frame(*a, **b))
+    monkeypatch.setattr(validation.ReadmissionEnsemble, "fit", lambda self, rows: self)
+    monkeypatch.setattr(validation, "holdout_quality", lambda ens, rows: {
+        "roc_auc": float(rows.filter("split = 'test'").count()), "recall": None, "precision": None, "f1": None})
+    got = patient_folds(spark, unfilled_features(spark, base), str(tmp_path), folds=3).collect()
+    assert len(got) == 3 and all(r.roc_auc == r.n_test for r in got)
+    assert len(read) == 1
+
+
+def test_package_is_added_once_by_concurrent_fits():
+    added = []
+
+    class Context:
+        applicationId = "concurrent fits"
+
+        def addPyFile(self, path):
+            added.append(path)
+            time.sleep(0.2)
+
+    session = SimpleNamespace(sparkContext=Context())
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda _: ship_package(session), range(4)))
+    assert len(added) == 1
