@@ -248,3 +248,7 @@ def test_ranked_medians_agree_with_band_selection(spark):
     df = spark.createDataFrame(rows, "hadm_id bigint, a double, b double")
     full = {r.column_name: r.median for r in profile.ranked_medians(df, ["a", "b"]).collect()}
     assert full == profile.medians_map(profile.exact_medians(df, ["a", "b"]))
+
+
+def test_section_pattern_is_searched_once(spark):
+    assert str(extract_section("t")).count("regexp_extract(") == 1
