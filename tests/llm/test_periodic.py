@@ -40,6 +40,29 @@ def test_all_runs_of_random_words():
         assert [tuple(r) for r in word_runs(np.array(words), 9, 4).tolist()] == plain_runs(words, 9, 4), words
 
 
+def test_no_run_crosses_a_gap():
+    rng = random.Random(2)
+    for _ in range(100):
+        texts = [made_up_words(rng) for _ in range(rng.randint(1, 6))]
+        line, expected = [], []
+        for words in texts:
+            expected += [(len(line) + start, length, period) for start, length, period in plain_runs(words)]
+            line += [*words, -1]
+        assert [tuple(r) for r in word_runs(np.array(line)).tolist()] == expected, texts
+
+
+def test_texts_of_a_batch_do_not_touch(documents):
+    rng = random.Random(3)
+    texts = [" ".join(map(str, made_up_words(rng))) for _ in range(60)]
+    texts[10:10] = ["a b c " * 5, "a b c " * 5, None, "", "a b c " * 5, "\u00a0\x1f é " * 12]
+    found = {r.doc_id: ([tuple(x) for x in r.runs], r.collapsed) for r in periodic_runs(documents(list(enumerate(texts)))).collect()}
+    assert found[10] == found[11] == found[14] == ([], " ".join("abc" * 5))
+    assert found[12] == found[13] == ([], "")
+    assert found[15] == ([(0, 24, 2)], "\u00a0\x1f é")
+    for i, text in enumerate(texts):
+        assert found[i][0] == plain_runs((text or "").strip(" ").split(" ")), text
+
+
 def test_long_texts():
     tile = np.tile(np.arange(1000), 300)
     assert word_runs(np.r_[tile, 7, 7]).tolist() == [[0, 300_000, 1000]]

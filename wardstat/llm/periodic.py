periodic_runs (op13): search short texts together

Symptom: finding repeated passages took far more CPU than its work needs, nearly all of it in Python.
Evidence: of 307 task CPU seconds per GB (0.51 GB of documents), Python used 276 and the JVM 45. A profile showed regular-expression matches, a dictionary lookup per word, and about 250 function calls for each text of a few hundred words.
Fix: Arrow splits and numbers the words, and texts are searched up to 1 MB at a time as one line of words with gaps that no run crosses. The search itself is unchanged; a long text is still searched alone or with few others.
Effect: at 0.6 GB of input CPU 334 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2192 -> 890 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 236 -> 144 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,17 +8,18 @@ what is left a scan finds at which lag each window of words comes back. A run of
 period q shows as neighbouring windows, at least q words wide, that all come back
 after exactly q words. Windows double in width from scan to scan, so a text of n
 words takes about log(n) sorts of the windows that recur at all.
+
+Short texts are searched together, as one line of words with a gap after each text.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -29,7 +30,8 @@ MIN_WORDS = 24
 MIN_REPEATS = 3
 #: A round of splitting that removes less than this share of the words is the last one. The scan is exact either way.
 LEAST_SPLIT = 0.01
-_WORD = re.compile(r"[^ \t-\r]+")
+#: Texts are searched together up to about this many bytes, so that memory does not depend on the size of a batch.
+PART_BYTES = 1 << 20
 _RUN = StructType([StructField(c, LongType()) for c in ("start", "length", "period")])
 
 
@@ -45,7 +47,7 @@ def frequent_segments(words: np.ndarray, min_words: int = MIN_WORDS, min_repeats
     """Positions of the words that can belong to a run, in order. Neighbouring
     positions are one segment: at least ``min_words`` words, of which nearly every
     one occurs ``min_repeats`` times in the segment."""
-    at, removed = np.arange(len(words)), len(words)
+    at, removed = np.flatnonzero(words >= 0), len(words)
     while len(at) and removed > LEAST_SPLIT * len(at):
         segment = np.cumsum(np.diff(at, prepend=at[0]) != 1)
         keep = np.bincount(segment)[segment] >= min_words
@@ -56,8 +58,8 @@ def frequent_segments(words: np.ndarray, min_words: int = MIN_WORDS, min_repeats
 
 
 def word_runs(words: np.ndarray, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS) -> np.ndarray:
-    """All runs in ``words`` (whole numbers from 0), as rows ``start, length,
-    period`` sorted by start and period.
+    """All runs in ``words`` (whole numbers from 0, or -1 for a gap that no run
+    crosses), as rows ``start, length, period`` sorted by start and period.
 
     A run has the smallest period that fits, cannot be made longer on either side,
     and has at least ``min_words`` words and ``min_repeats`` periods.
@@ -98,18 +100,34 @@ def word_runs(words: np.ndarray, min_words: int = MIN_WORDS, min_repeats: int =
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def _read(text: str | None, min_words: int, min_repeats: int) -> tuple[list[dict], str]:
-    words = _WORD.findall(text or "")
-    if len(words) < min_words:
-        return [], " ".join(words)
-    number = defaultdict(count().__next__)
-    runs = word_runs(np.array([number[w] for w in words], np.int64), min_words, min_repeats)
-    if len(runs):
-        inside = np.zeros(len(words) + 1, np.int64)
-        np.add.at(inside, runs[:, 0] + runs[:, 2], 1)
-        np.add.at(inside, runs[:, 0] + runs[:, 1], -1)
-        words = [w for w, covered in zip(words, np.cumsum(inside[:-1]).tolist(), strict=True) if not covered]
-    return [dict(zip(_RUN.names, run, strict=True)) for run in runs.tolist()], " ".join(words)
+def _counted(chosen: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many elements are chosen before each of ``ends``."""
+    return np.cumsum(np.append(False, chosen), dtype=np.int32)[ends]
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where those of each text begin and end."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = split.flatten()
+    # White space at either end of a text leaves an empty word there.
+    filled = pc.binary_length(words).to_numpy() > 0
+    return words.filter(filled), _counted(filled, split.offsets.to_numpy())
+
+
+def _read(texts: pa.Array, min_words: int, min_repeats: int) -> tuple[pa.Array, pa.Array]:
+    """The runs of each text, and its words without their repetitions."""
+    words, ends = _split(texts)
+    line = np.insert(words.dictionary_encode().indices.to_numpy().astype(np.int64), ends[1:], -1)
+    first = ends + np.arange(len(ends))
+    runs = word_runs(line, min_words, min_repeats)
+    inside = np.zeros(len(line) + 1, np.int32)
+    np.add.at(inside, runs[:, 0] + runs[:, 2], 1)
+    np.add.at(inside, runs[:, 0] + runs[:, 1], -1)
+    kept = np.cumsum(inside[:-1])[line >= 0] == 0
+    collapsed = pa.ListArray.from_arrays(_counted(kept, ends), words.filter(kept))
+    found = np.searchsorted(runs[:, 0], first).astype(np.int32)
+    runs[:, 0] -= np.repeat(first[:-1], np.diff(found))
+    return pa.ListArray.from_arrays(found, pa.StructArray.from_arrays(list(runs.T), _RUN.names)), pc.binary_join(collapsed, " ")
 
 
 def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
@@ -128,13 +146,14 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     schema = StructType([rows.schema["id"], StructField("runs", ArrayType(_RUN)), StructField("collapsed", StringType())])
-    runs_type = pa.list_(pa.struct([(c, pa.int64()) for c in _RUN.names]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_read(t, min_words, min_repeats) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], runs_type),
-                                              pa.array([f[1] for f in found], pa.string())], schema.names)
+            texts = batch.column(1).cast(pa.string())
+            part = np.cumsum(pc.binary_length(texts).fill_null(0), dtype=np.int64) // PART_BYTES
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], *_read(texts[start:end], min_words, min_repeats)],
+                                                 schema.names)
 
     return rows.mapInArrow(read, schema).withColumnRenamed("id", id_col)
 
